@@ -19,12 +19,13 @@ def confusion_counts(pred: DataFrame, actual: str, predicted: str, labels: list
     counts = pred.groupBy(F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).agg(
         F.count("*").alias("n")
     )
-    if labels is not None:
-        spark = pred.sparkSession
-        values = spark.createDataFrame([(v,) for v in labels], [actual]).select(F.col(actual).alias("v"))
-    else:
-        values = pred.select(F.col(actual).alias("v")).unionByName(pred.select(F.col(predicted).alias("v"))).distinct()
-    grid = values.select(F.col("v").alias("actual")).crossJoin(F.broadcast(values.select(F.col("v").alias("predicted"))))
+    spark = pred.sparkSession
+    if labels is None:
+        # The label set is bounded by the number of classes.
+        seen = pred.select(F.col(actual).alias("v")).unionByName(pred.select(F.col(predicted).alias("v"))).distinct()
+        labels = sorted(r.v for r in seen.collect() if r.v is not None)
+    cell_type = pred.schema[actual].dataType.simpleString()
+    grid = spark.createDataFrame([(a, b) for a in labels for b in labels], f"actual {cell_type}, predicted {cell_type}")
     return grid.join(counts, ["actual", "predicted"], "left").select(
         "actual", "predicted", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )
