@@ -26,7 +26,7 @@ def with_vector(rows: DataFrame, exclude: list[str] | None = None) -> DataFrame:
     exclude = set(exclude or [])
     numeric = [c for c in PP.NUMERIC_FEATURES if c not in exclude]
     assembled = rows.withColumn("_tfidf_vec", array_to_vector("tfidf"))
-    return VectorAssembler(inputCols=numeric + ["_tfidf_vec"], outputCol="features", handleInvalid="keep") \
+    return VectorAssembler(inputCols=numeric + ["_tfidf_vec"], outputCol="features") \
         .transform(assembled).drop("_tfidf_vec")
 
 

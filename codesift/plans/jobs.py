@@ -246,3 +246,22 @@ def signal_table(spark: SparkSession, root: str) -> DataFrame:
 
 def analyze_corpus(spark: SparkSession, root: str) -> DataFrame:
     return SC.analyze(P.corpus_facts(spark, root))
+
+
+# streams --------------------------------------------------------------------------------------------------
+def analyze_submissions_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run the streaming analyzer over the submissions until all have arrived; return the sink's rows."""
+    from codesift.streaming import submissions as STREAM
+    base = run_folder(spark, "analyzer_stream")
+    query = STREAM.start(spark, root, f"{base}/sink", f"{base}/checkpoint", file_glob="submissions.parquet")
+    query.awaitTermination()
+    return STREAM.results(spark, f"{base}/sink")
+
+
+def stream_label_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the tree listings into live label counts; return the counts once everything has arrived."""
+    from codesift.streaming import labels as STREAM
+    base = run_folder(spark, "label_stream")
+    query = STREAM.start(spark, root, f"{base}/state", f"{base}/checkpoint", file_glob="tree_entries.parquet")
+    query.awaitTermination()
+    return STREAM.result(spark, f"{base}/state")
