@@ -307,6 +307,9 @@ class _TreeFacts:
             self.scopes[sid]["globals"].update(node.names)
         elif isinstance(node, ast.Nonlocal):
             self.scopes[sid]["nonlocals"].update(node.names)
+            for name in node.names:
+                # Rebinding an enclosing name from a closure reads as using it.
+                self._use(sid, name, line)
         elif isinstance(node, ast.NamedExpr):
             target_scope = sid
             while self.scopes[target_scope]["kind"] == "comprehension":

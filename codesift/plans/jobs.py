@@ -265,3 +265,39 @@ def stream_label_distribution(spark: SparkSession, root: str) -> DataFrame:
     query = STREAM.start(spark, root, f"{base}/state", f"{base}/checkpoint", file_glob="tree_entries.parquet")
     query.awaitTermination()
     return STREAM.result(spark, f"{base}/state")
+
+
+# maintenance and export -----------------------------------------------------------------------------------
+def refresh_labeled_dataset(spark: SparkSession, root: str, cutoff: str | None = None) -> DataFrame:
+    """Merge newly listed files into a labelled table instead of rebuilding it.
+
+    The listings up to ``cutoff`` (by default the median ``listed_at``, so that both parts are real) build the
+    first labelled table; the rest arrive as new listings. Only files of the selected repositories whose
+    collected set changed are measured again: rows of unchanged files are carried over, changed paths are
+    replaced, new files inserted and files no longer collected deleted. The merged table is written as a new
+    version of a versioned table, so a refresh stopped midway is simply run again.
+    """
+    from codesift.plans import refresh
+
+    return refresh.refresh_job(spark, root, cutoff)
+
+
+def approx_distinct_code_per_repo(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct eligible contents per repository (about 1% relative error)."""
+    current = TR.current_tree(read_table(spark, root, "tree_entries"))
+    eligible = current.where(TR.is_eligible_file() & F.col("content").isNotNull())
+    return eligible.groupBy("repo_id").agg(
+        F.approx_count_distinct(F.md5("content"), rsd=0.01).cast("bigint").alias("distinct_contents")
+    )
+
+
+def export_dataset_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the labelled table as CSV and read it back losslessly with the declared schema."""
+    from codesift.plans import reports
+    from codesift.sources import csv_io
+
+    labelled = reports.build_labeled_dataset(spark, root)[0]
+    path = run_folder(spark, "csv_export")
+    csv_io.write_csv(labelled, path)
+    back = csv_io.read_csv(spark, path, labelled.schema)
+    return back.select("file_id", "repo", "file_path", "mi_score", "avg_cc", "max_cc", "quality_label")
