@@ -93,6 +93,21 @@ def extract(code: str | None) -> dict:
     return facts
 
 
+# Node types whose children need scope, owner, branch or role handling; every other type is walked plainly.
+_SPECIAL_TYPES = frozenset([
+    ast.FunctionDef, ast.AsyncFunctionDef, ast.ClassDef, ast.Lambda, ast.ListComp, ast.SetComp, ast.GeneratorExp,
+    ast.DictComp, ast.comprehension, ast.arguments, ast.arg, ast.Name, ast.Tuple, ast.List, ast.Starred,
+    ast.Import, ast.ImportFrom, ast.Global, ast.Nonlocal, ast.NamedExpr, ast.Assign, ast.AnnAssign,
+    ast.AugAssign, ast.For, ast.AsyncFor, ast.withitem, ast.ExceptHandler, ast.MatchAs, ast.MatchStar,
+    ast.MatchMapping, ast.If, ast.Try, ast.TryStar, ast.Match,
+])
+_DECISION_TYPES = frozenset([
+    ast.If, ast.IfExp, ast.Assert, ast.ExceptHandler, ast.For, ast.AsyncFor, ast.While, ast.Try, ast.TryStar,
+    ast.comprehension, ast.BoolOp, ast.Match,
+])
+_LEXEME_TYPES = frozenset([ast.BinOp, ast.UnaryOp, ast.BoolOp, ast.AugAssign, ast.Compare])
+
+
 def _decision_weight(node: ast.AST) -> int:
     if isinstance(node, (ast.If, ast.IfExp, ast.Assert, ast.ExceptHandler)):
         return 1
@@ -218,14 +233,20 @@ class _TreeFacts:
         f = self.f
         self.serial += 1
         serial = self.serial
-        key = (type(node).__name__, depth)
-        self.hist[key] = self.hist.get(key, 0) + 1
-        weight = _decision_weight(node)
-        if weight:
-            f["decisions"].append({"block": owner, "weight": weight})
-        self._lexemes(node, ctx, serial)
-        line = getattr(node, "lineno", 0) or 0
+        t = type(node)
+        key = (t.__name__, depth)
+        hist = self.hist
+        hist[key] = hist.get(key, 0) + 1
+        if t in _DECISION_TYPES:
+            weight = _decision_weight(node)
+            if weight:
+                f["decisions"].append({"block": owner, "weight": weight})
+        if t in _LEXEME_TYPES:
+            self._lexemes(node, ctx, serial)
         d = depth + 1
+        if t not in _SPECIAL_TYPES:
+            return [("node", c, d, owner, ctx, sid, branch, class_block, None) for c in ast.iter_child_nodes(node)]
+        line = getattr(node, "lineno", 0) or 0
         extra = extra or {}
 
         # Field -> (owner, ctx, scope, branch, class_block, extra) overrides for this node's children.

@@ -34,9 +34,11 @@ def term_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Fit the vocabulary and save it, with df and idf, as a state table."""
-    fb = FB.build(spark, root)
+    labelled = _labelled(spark, root)
+    counts = TX.term_counts(TX.normalize_code(labelled))
+    vocabulary = TX.fit_vocabulary(counts, labelled.count())
     path = run_folder(spark, "state")
-    state_io.write_state(fb.vocabulary, path, "vocabulary")
+    state_io.write_state(vocabulary, path, "vocabulary")
     return state_io.read_state(spark, path, "vocabulary", state_io.VOCABULARY_SCHEMA)
 
 
