@@ -31,18 +31,21 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "codes
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and streaming checkpoints.
 
     It is the folder named by ``spark.checkpoint.dir``. Only a local session without that setting gets a
-    fresh private folder of its own, which is then registered as the setting and as the checkpoint folder.
+    fresh private folder of its own, remembered for the application and used as its checkpoint folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="codesift-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        root = _LOCAL_ROOTS.setdefault(spark.sparkContext.applicationId, "") or tempfile.mkdtemp(prefix="codesift-")
+        _LOCAL_ROOTS[spark.sparkContext.applicationId] = root
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "_rdd_checkpoints"))
     return root
@@ -59,8 +62,8 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
-    Workers unpickle the fact pass and the decoding function by module name, so the package is zipped into
-    the shared work folder and added with ``addPyFile``. When the workers can already import it (installed,
+    Workers unpickle functions by module name, so the package is zipped into a temporary folder of the
+    driver and sent to the executors with ``addPyFile``. When the workers can already import it (installed,
     or on ``PYTHONPATH``), this only adds a redundant copy.
     """
     import zipfile
@@ -70,9 +73,7 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(work_root(spark), "_py", uuid.uuid4().hex)
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "codesift.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="codesift-code-"), "codesift.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
