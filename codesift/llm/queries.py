@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codesift.llm import bpe, chat
+from codesift.llm import bpe, chat, licenses
 from codesift.llm.common import fold
 from codesift.llm.language import identify_language, train_language
 from codesift.llm.quality import score_quality, train_quality
+from codesift.llm.search import quantised, top_k
 from codesift.llm.toxicity import score_toxicity, train_toxicity
 
 #: The rank file in the folder of tokenizers that encodes text in many languages.
@@ -70,6 +71,31 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Which licenses does each document name, by a fixed phrase or by a whole notice on a line?
+
+    ``base_labels`` come from the phrases alone; ``labels`` add those of the notices. ``score`` is 1 with a
+    phrase, else how much of the best notice was found.
+    """
+    docs = _table(spark, root, "documents")
+    places = licenses.find_phrases(docs)
+    notices = licenses.match_notices(docs).groupBy("doc_id").agg(
+        F.collect_set("label").alias("found"), F.max("containment").alias("containment")
+    )
+    named = F.array_distinct(F.col("places.label"))
+    found = F.coalesce("found", F.expr("cast(array() as array<string>)"))
+    return places.join(notices, "doc_id", "left").select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.word").alias("first_word"),
+        F.array_max("places.word").alias("last_word"),
+        F.array_join(F.array_sort(named), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, found)), ",").alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce("containment", F.lit(0.0))).alias("score"),
+    )
+
+
 def token_digests(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document by the byte-level rank file in ``tokenizers`` and decode it again.
 
@@ -83,3 +109,9 @@ def token_digests(spark: SparkSession, root: str, tokenizers: str | None = None)
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors closest to each fiftieth one by the inner product of whole numbers."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", quantised(F.col("embedding")).alias("vector"))
+    return top_k(vectors, F.col("vec_id") % 50 == 0)
