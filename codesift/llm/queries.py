@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from codesift.llm import bpe, chat, licenses
 from codesift.llm.common import fold
 from codesift.llm.language import identify_language, train_language
+from codesift.llm.near_duplicates import near_duplicates
 from codesift.llm.quality import score_quality, train_quality
 from codesift.llm.search import quantised, top_k
 from codesift.llm.toxicity import score_toxicity, train_toxicity
@@ -115,3 +116,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five vectors closest to each fiftieth one by the inner product of whole numbers."""
     vectors = _table(spark, root, "embeddings").select("vec_id", quantised(F.col("embedding")).alias("vector"))
     return top_k(vectors, F.col("vec_id") % 50 == 0)
+
+
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are copies or near copies of each other, and which one of each group stays?"""
+    groups = near_duplicates(_table(spark, root, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
