@@ -109,3 +109,48 @@ def distinct(values: np.ndarray) -> np.ndarray:
     """The sorted distinct values; sorting beats ``np.unique``'s hash table on long arrays."""
     ordered = np.sort(values)
     return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])] if len(ordered) else ordered
+
+
+def map_groups(
+    rows: DataFrame, columns: str, work: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
+) -> DataFrame:
+    """What ``work`` returns for batches of whole groups: rows with the same value in the first column.
+
+    ``work`` gets the rows in the order of their groups, and where each group begins and the last one ends.
+    """
+    ship_package(rows.sparkSession)
+    key = rows.columns[0]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def done(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+            whole = pa.concat_batches(parts)
+            keys = whole.column(0).to_numpy()
+            return work(whole, np.concatenate([[0], np.flatnonzero(np.diff(keys)) + 1, [len(keys)]]))
+
+        held: list[pa.RecordBatch] = []  # the last group may go on in the next batch
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = batch.column(0).to_numpy()
+            cut = int(np.searchsorted(keys, keys[-1]))
+            if cut or (held and held[-1].column(0)[-1].as_py() != keys[0]):
+                yield done([*held, batch.slice(0, cut)] if cut else held)
+                held = []
+            held.append(batch.slice(cut))
+        if held:
+            yield done(held)
+
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, columns)
+
+
+def in_blocks(rows: DataFrame, key: str, blocks: Column, id_col: str = "id") -> DataFrame:
+    """``rows`` with groups too large for a task cut into ``blocks``, of which every two meet under their own key."""
+    own = F.pmod(F.xxhash64(id_col), F.greatest(blocks, F.lit(1)))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(blocks, F.lit(1)) - 1))
+    rows = rows.withColumn("__own", own).withColumn("__other", other)
+    return rows.withColumn(key, F.xxhash64(key, F.least("__own", "__other"), F.greatest("__own", "__other")))
+
+
+def join_details(docs: DataFrame, details: DataFrame, on: str, how: str, limit: int = 500_000) -> DataFrame:
+    """``docs`` joined with a saved table of few bytes per row: broadcast up to ``limit`` rows, else shuffled."""
+    return docs.join(F.broadcast(details) if details.count() <= limit else details, on, how)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codesift.llm.common import map_texts, saved
+from codesift.llm.common import in_blocks, map_groups, map_texts, saved
 from codesift.llm.components import smallest_reachable
 from codesift.llm.hashing import mix, shingles
 
@@ -79,36 +79,17 @@ def _full_sets(texts: list[str]) -> list[pa.Array]:
 def _in_groups(rows: DataFrame, key: str, value: str, tie: Callable[[np.ndarray, list], Iterator[tuple[int, int]]]) -> DataFrame:
     """Links (``a``, ``b``) that ``tie`` finds among the ids and values of all rows with the same ``key``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def links_of(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-            found = []
-            table = pa.Table.from_batches(parts)
-            keys, ids = table.column(0).to_numpy(), table.column(1).to_numpy()
-            values = table.column(2).combine_chunks()
-            values = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
-            flat, offsets = values.values.to_numpy(), values.offsets.to_numpy()
-            cuts = np.concatenate([[0], np.flatnonzero(np.diff(keys)) + 1, [len(keys)]]).tolist()
-            for first, last in zip(cuts[:-1], cuts[1:], strict=True):
-                if last - first > 1:
-                    found += tie(ids[first:last], [flat[offsets[i] : offsets[i + 1]] for i in range(first, last)])
-            a, b = (np.array([link[i] for link in found], np.int64) for i in (0, 1))
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
-
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            keys = batch.column(0).to_numpy()
-            cut = int(np.searchsorted(keys, keys[-1]))  # the last group may go on in the next batch
-            if cut or (held and held[-1].column(0)[-1].as_py() != keys[0]):
-                yield links_of([*held, batch.slice(0, cut)] if cut else held)
-                held = []
-            held.append(batch.slice(cut))
-        if held:
-            yield links_of(held)
-
-    rows = rows.select(key, "id", value).repartition(key).sortWithinPartitions(key)
-    return rows.mapInArrow(run, "a bigint, b bigint")
+    def links_of(table: pa.RecordBatch, cuts: np.ndarray) -> pa.RecordBatch:
+        ids, values = table.column(1).to_numpy(), table.column(2)
+        flat, offsets = values.values.to_numpy(), values.offsets.to_numpy()
+        found = []
+        for first, last in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+            if last - first > 1:
+                found += tie(ids[first:last], [flat[offsets[i] : offsets[i + 1]] for i in range(first, last)])
+        a, b = (np.array([link[i] for link in found], np.int64) for i in (0, 1))
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    return map_groups(rows.select(key, "id", value), "a bigint, b bigint", links_of)
 
 
 def _grown(ids: np.ndarray, partners: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
@@ -152,14 +133,6 @@ def _similar(percent: int) -> Callable[[np.ndarray, list[np.ndarray]], Iterator[
     return tie
 
 
-def _blocks(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
-    """``rows`` with groups too large for a task cut into blocks, of which every two meet under a key of their own."""
-    own = F.pmod(F.xxhash64("id"), F.greatest(blocks, F.lit(1)))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(blocks, F.lit(1)) - 1))
-    rows = rows.withColumn("__own", own).withColumn("__other", other)
-    return rows.withColumn(key, F.xxhash64(key, F.least("__own", "__other"), F.greatest("__own", "__other")))
-
-
 def _candidates(sketches: DataFrame) -> DataFrame:
     """Links between documents in ``sketches`` (``id``, ``sketch``) that meet in a node and may be similar."""
     roots = F.array(*[F.xxhash64(F.lit(tree), F.get("sketch", F.lit(tree))) for tree in range(TREES)])
@@ -170,7 +143,7 @@ def _candidates(sketches: DataFrame) -> DataFrame:
         members = nodes.join(sizes, "node").join(sketches, "id")
         ends = F.col("n") <= SMALL if level < LEVELS - 1 else F.lit(True)
         blocks = F.ceil(F.col("n") / SMALL)
-        found.append(saved(_in_groups(_blocks(members.where(ends), "node", blocks), "node", "sketch", _alike), "alike"))
+        found.append(saved(_in_groups(in_blocks(members.where(ends), "node", blocks), "node", "sketch", _alike), "alike"))
         if level == LEVELS - 1 or sizes.where(~ends).isEmpty():
             break
         at = [F.pmod(F.xxhash64("node", F.lit(i)), F.lit(SKETCH)).cast("int") for i in range(BRANCHES)]
@@ -186,7 +159,7 @@ def _links(docs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     sets = map_texts(texts, "id", "text", "shingles array<bigint>", _full_sets)
     sets = saved(sets.join(clusters, "id"), "sets")
     sizes = sets.groupBy("component").agg(F.ceil(F.sum(F.size("shingles")) / CLUSTER).alias("blocks"))
-    grouped = _blocks(sets.join(sizes, "component"), "component", F.col("blocks"))
+    grouped = in_blocks(sets.join(sizes, "component"), "component", F.col("blocks"))
     return _in_groups(grouped, "component", "shingles", _similar(percent))
 
 

@@ -12,6 +12,7 @@ from codesift.llm.common import fold
 from codesift.llm.language import identify_language, train_language
 from codesift.llm.near_duplicates import near_duplicates
 from codesift.llm.quality import score_quality, train_quality
+from codesift.llm.repeats import remove_repeats
 from codesift.llm.search import quantised, top_k
 from codesift.llm.toxicity import score_toxicity, train_toxicity
 
@@ -122,3 +123,9 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are copies or near copies of each other, and which one of each group stays?"""
     groups = near_duplicates(_table(spark, root, "documents"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def unique_text(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the passages of 200 bytes or more that occur twice in the corpus?"""
+    kept = remove_repeats(_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

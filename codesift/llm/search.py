@@ -7,7 +7,7 @@ highest bound down until the bound falls below the query's k-th score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil
 
 import numpy as np
@@ -32,7 +32,7 @@ def quantised(vector: Column, scale: int = 256) -> Column:
     return F.when(finite & (F.size(vector) > 0), F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def _packed(rows: int):
+def _packed(rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Packs consecutive vectors of one length into rows of at most ``rows`` vectors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
