@@ -151,6 +151,10 @@ def in_blocks(rows: DataFrame, key: str, blocks: Column, id_col: str = "id") ->
     return rows.withColumn(key, F.xxhash64(key, F.least("__own", "__other"), F.greatest("__own", "__other")))
 
 
-def join_details(docs: DataFrame, details: DataFrame, on: str, how: str, limit: int = 500_000) -> DataFrame:
-    """``docs`` joined with a saved table of few bytes per row: broadcast up to ``limit`` rows, else shuffled."""
-    return docs.join(F.broadcast(details) if details.count() <= limit else details, on, how)
+def join_details(docs: DataFrame, details: DataFrame, on: str, how: str, size: Column, limit: int = 3_000_000) -> DataFrame:
+    """``docs`` joined with a saved table: broadcast if the ``size`` of all its rows is within ``limit``, else shuffled.
+
+    ``size`` counts the values of some tens of bytes that a row holds.
+    """
+    total = details.agg(F.sum(size + 1)).first()[0] or 0
+    return docs.join(F.broadcast(details) if total <= limit else details.hint("merge"), on, how)

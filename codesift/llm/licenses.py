@@ -39,7 +39,7 @@ NOTICES = [
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def _spelled(text: Column) -> Column:
+def spelled_words(text: Column) -> Column:
     """The words of a text in lower case with one space around each."""
     return F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), BETWEEN_WORDS, " ")), F.lit(" "))
 
@@ -54,7 +54,7 @@ def find_phrases(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Null and empty texts have no words and no places.
     """
     either = "|".join(PHRASES)
-    spelled = docs.select(F.col(id_col), _spelled(F.coalesce(F.col(text_col), F.lit(""))).alias("__spelled"))
+    spelled = docs.select(F.col(id_col), spelled_words(F.coalesce(F.col(text_col), F.lit(""))).alias("__spelled"))
     named = F.create_map(*[F.lit(part) for pair in PHRASES.items() for part in pair])
     nothing = F.expr("cast(array() as array<struct<word:bigint,label:string>>)")
 
@@ -85,7 +85,7 @@ def find_phrases(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def _words(text: Column) -> Column:
-    return F.array_distinct(F.split(F.trim(_spelled(text)), " "))
+    return F.array_distinct(F.split(F.trim(spelled_words(text)), " "))
 
 
 def match_notices(
@@ -106,7 +106,7 @@ def match_notices(
     known = sorted(set().union(*[words for _, words in wanted]))
     # Other words can't be shared, so each line keeps only those of the notices.
     lines = docs.select(F.col(id_col), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "__text"))
-    words = F.array_intersect(F.split(_spelled(F.col("__text")), " "), F.lit(known))
+    words = F.array_intersect(F.split(spelled_words(F.col("__text")), " "), F.lit(known))
     lines = saved(lines.select(id_col, "line", words.alias("words")).where(F.size("words") > 0), "license-lines")
 
     counted = lines.select(F.explode("words").alias("word")).groupBy("word").count().collect()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from codesift.llm import bpe, chat, licenses
 from codesift.llm.common import fold
+from codesift.llm.decontaminate import find_leaks
 from codesift.llm.language import identify_language, train_language
 from codesift.llm.near_duplicates import near_duplicates
 from codesift.llm.quality import score_quality, train_quality
@@ -129,3 +130,8 @@ def unique_text(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the passages of 200 bytes or more that occur twice in the corpus?"""
     kept = remove_repeats(_table(spark, root, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def leaked_benchmarks(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold which benchmark items, and where?"""
+    return find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

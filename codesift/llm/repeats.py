@@ -23,9 +23,9 @@ GROUP = 16_384  # places of a hash that a task sorts together; more are cut into
 TEXT = 1 << 20  # bytes whose hashes are held at a time
 
 
-def owned_places(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of places that belong to one occurrence of the same hash: hash, first place and number of places."""
-    keys, starts, counts = [], [], []
+def owned_places(data: np.ndarray, length: int) -> list[np.ndarray]:
+    """Runs of places that belong to the same hash: hash, first place, number of places, and of occurrences."""
+    found = [[np.empty(0, np.int64)] * 4]
     for at in range(0, max(len(data) - length + 1, 0), TEXT):
         part = data[at : at + TEXT + length - 1]
         inner = length // 2
@@ -37,15 +37,13 @@ def owned_places(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray,
             step = min(covered, width - covered)
             least = np.minimum(least[: len(least) - step], least[step:])
             covered += step
-        # A run ends where the smallest hash changes, or where its first occurrence is left behind.
-        new = np.concatenate([[True], (least[1:] != least[:-1]) | (hashes[: len(least) - 1] == least[:-1])])
-        begins = np.flatnonzero(new)
-        keys.append(least[begins].view(np.int64))
-        starts.append(begins + at)
-        counts.append(np.diff(np.append(begins, len(least))))
-    if not keys:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    return np.concatenate(keys), np.concatenate(starts), np.concatenate(counts)
+        changed = np.concatenate([[True], least[1:] != least[:-1]])
+        moved = changed | np.concatenate([[True], hashes[: len(least) - 1] == least[:-1]])  # to its next occurrence
+        since = np.arange(len(least)) - np.maximum.accumulate(np.where(changed, np.arange(len(least)), 0))
+        begins = np.flatnonzero(since % width == 0)
+        times = np.add.reduceat(moved.astype(np.int64), begins) + ~moved[begins]
+        found.append([least[begins].view(np.int64), begins + at, np.diff(np.append(begins, len(least))), times])
+    return [np.concatenate(columns) for columns in zip(*found, strict=True)]
 
 
 class Suffixes:
@@ -118,8 +116,8 @@ def repeated_places(contexts: list[bytes], group: np.ndarray, length: int) -> li
     texts = [context for _, context in raw]
     groups = np.array([g for g, _ in raw])
     # A context that occurs twice is repeated throughout; it is sorted only if its group holds others.
-    alone = np.bincount(groups - groups.min())[groups - groups.min()] == 1
-    chosen = np.flatnonzero(~alone)
+    alone = np.bincount(groups)[groups] == 1
+    chosen = np.flatnonzero(~(alone & (copies > 1)))
     found = [np.full(len(text) - length + 1, copies[i] > 1) for i, text in enumerate(texts)]
     if len(chosen):
         sizes = np.array([len(texts[i]) for i in chosen])
@@ -139,10 +137,9 @@ def _owned(length: int) -> Callable[[list[str]], list[pa.Array]]:
     def run(texts: list[str]) -> list[pa.Array]:
         runs = [owned_places(np.frombuffer(text.encode(), np.uint8), length) for text in texts]
         offsets = pa.array(np.cumsum([0, *[len(run[0]) for run in runs]]), pa.int32())
-        key, start, count = (np.concatenate([run[i] for run in runs]) for i in range(3))
-        items = pa.StructArray.from_arrays(
-            [pa.array(key), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int16))], ["key", "start", "places"]
-        )
+        key, start, places, times = (np.concatenate([run[i] for run in runs]) for i in range(4))
+        columns = [pa.array(key), *(pa.array(column.astype(np.int32)) for column in (start, places, times))]
+        items = pa.StructArray.from_arrays(columns, ["key", "start", "places", "times"])
         return [pa.ListArray.from_arrays(offsets, items)]
 
     return run
@@ -150,12 +147,12 @@ def _owned(length: int) -> Callable[[list[str]], list[pa.Array]]:
 
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """``id`` and ``spans`` (first byte, byte after the last; they may overlap) of what is repeated in ``docs``."""
-    owned = map_texts(docs, "id", "text", "owned array<struct<key:bigint,start:int,places:smallint>>", _owned(length))
+    owned = map_texts(docs, "id", "text", "owned array<struct<key:bigint,start:int,places:int,times:int>>", _owned(length))
     owned = owned.select("id", F.inline("owned"))
-    shared = saved(owned.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-hashes")
+    shared = saved(owned.groupBy("key").agg(F.sum("times").alias("n")).where("n > 1"), "shared-hashes")
     places = owned.join(shared, "key").groupBy("id").agg(F.collect_list(F.struct("key", "n", "start", "places")).alias("owned"))
     places = saved(places, "shared-places")
-    texts = join_details(docs.select("id", F.encode("text", "UTF-8").alias("text")), places, "id", "inner")
+    texts = join_details(docs.select("id", F.encode("text", "UTF-8").alias("text")), places, "id", "inner", F.size("owned"))
     context = F.substring(F.col("text"), F.col("start") + 1, F.col("places") + length - 1)
     contexts = texts.select("id", "text", F.inline("owned")).select("key", "n", "id", "start", context.alias("context"))
     contexts = contexts.withColumn("place", F.xxhash64("id", "start"))
@@ -185,7 +182,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     another, overlaps included. Null and empty texts stay empty. Ids must be distinct.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    joined = join_details(docs, repeated_spans(docs, length), "id", "left")
+    joined = join_details(docs, repeated_spans(docs, length), "id", "left", F.size("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -9,17 +9,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codesift.llm import bpe
-from codesift.llm.common import saved
+from codesift.llm.common import join_details, saved
+from codesift.llm.decontaminate import find_leaks
 from codesift.llm.language import UNDETERMINED, identify_language, train_language
+from codesift.llm.near_duplicates import near_duplicates
 from codesift.llm.queries import RANK_FILE
+from codesift.llm.repeats import remove_repeats
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    return join_details(docs, saved(ids.select("doc_id"), "pipeline-ids"), "doc_id", how, F.lit(1))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents without letters and those whose words fit no learned language better than the others."""
-    found = identify_language(docs, train_language(docs)).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > 0.3))
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi")
+    """Drops documents without letters and those whose words fit no learned language well."""
+    found = identify_language(docs, train_language(docs))
+    return _only(docs, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < 0.3)), "left_anti")
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keeps one document of each group of near copies."""
+    return _only(docs, near_duplicates(docs).where("doc_id <> component_id"), "left_anti")
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Cuts passages that stand in several places; a character of which only some bytes are left goes too."""
+    kept = remove_repeats(docs).select("doc_id", "n_removed", "kept").where("n_removed > 0")
+    readable = F.replace(F.expr("make_valid_utf8(cast(kept as string))"), F.lit("\ufffd"), F.lit(""))
+    kept = saved(kept.select("doc_id", readable.alias("__left")), "pipeline-texts")
+    # Texts are long, so that few fit a broadcast.
+    joined = join_details(docs, kept, "doc_id", "left", F.octet_length("__left") / 30)
+    joined = joined.withColumn("text", F.coalesce("__left", "text")).drop("__left")
+    return joined.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+
+
+def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drops documents that hold an item of the benchmark."""
+    leaks = find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
+    return _only(docs, leaks.select("doc_id").distinct(), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -29,6 +58,9 @@ def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 STAGES: list[tuple[str, Stage]] = [
     ("language", keep_known_languages),
+    ("near duplicates", keep_one_of_each),
+    ("repeated passages", cut_repeats),
+    ("benchmark items", drop_leaks),
     ("tokens", encode),
 ]
 
@@ -37,5 +69,5 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over the ``documents`` table in ``root``."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, root), f"pipeline-{name}")
+        docs = saved(stage(spark, docs, root), "pipeline-" + name.replace(" ", "-"))
     return docs
