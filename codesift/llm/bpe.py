@@ -56,6 +56,8 @@ class MergeTable:
 
     def encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and the number of ids of each."""
+        if not words:
+            return np.empty(0, np.int32), np.empty(0, np.int64)
         whole = [self.ids.get(word) for word in words]
         spelled = b"".join(word if token is None else b"\0" for word, token in zip(words, whole, strict=True))
         lengths = np.array([len(word) if token is None else 1 for word, token in zip(words, whole, strict=True)])
@@ -64,7 +66,7 @@ class MergeTable:
         given = np.array([token is not None for token in whole], dtype=bool)
         tokens[starts[given]] = [token for token in whole if token is not None]
         alive = self._replay(tokens, starts + lengths - 1)
-        return tokens[alive], np.add.reduceat(alive, starts) if len(starts) else lengths
+        return tokens[alive], np.add.reduceat(alive.astype(np.int64), starts)
 
     def _replay(self, tokens: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Merge in place, never across the ``last`` token of a word; returns which places still hold a token."""

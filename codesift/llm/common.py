@@ -70,7 +70,7 @@ def code_points(parts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The lower-cased code points of all parts in a row, and where each part ends."""
     lowered = [part.lower() for part in parts]
     codes = np.frombuffer("".join(lowered).encode("utf-32-le"), dtype="<u4")
-    return codes, np.cumsum([len(part) for part in lowered])
+    return codes, np.cumsum([len(part) for part in lowered], dtype=np.int64)
 
 
 def labelled_sample(

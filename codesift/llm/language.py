@@ -158,7 +158,7 @@ def word_shares(model: LanguageModel, words: Words, n_parts: int) -> np.ndarray:
 def text_shares(model: LanguageModel, texts: Sequence[str]) -> np.ndarray:
     """The mean share of every language over the words of each text; zeros where there are no words."""
     sums, n_words = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
-    for rows, parts in text_groups(texts):
+    for rows, parts in text_groups(texts) if model.languages else ():
         words = split_words(parts)
         if len(words.key):
             shares = word_shares(model, words, len(parts))

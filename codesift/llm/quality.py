@@ -126,6 +126,8 @@ def fit(
     )
     values = [net.embed, net.filters, net.offset, net.weight, net.bias]
     mean, square = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
+    if not len(texts):
+        net.weight[:] = 0
     target = np.array(labels, dtype=np.float32)
     steps = epochs * -(-len(texts) // batch)
     step = 0
