@@ -9,14 +9,14 @@ prefix hashes finds how far they agree. Neighbours that agree far enough are com
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codesift.llm.common import in_blocks, join_details, map_groups, map_texts, saved
+from codesift.llm.common import in_blocks, map_groups, map_texts, saved
 from codesift.llm.hashing import PrefixHashes
 
 GROUP = 16_384  # places of a hash that a task sorts together; more are cut into blocks
@@ -152,7 +152,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     shared = saved(owned.groupBy("key").agg(F.sum("times").alias("n")).where("n > 1"), "shared-hashes")
     places = owned.join(shared, "key").groupBy("id").agg(F.collect_list(F.struct("key", "n", "start", "places")).alias("owned"))
     places = saved(places, "shared-places")
-    texts = join_details(docs.select("id", F.encode("text", "UTF-8").alias("text")), places, "id", "inner", F.size("owned"))
+    texts = docs.select("id", F.encode("text", "UTF-8").alias("text")).join(places.hint("merge"), "id")
     context = F.substring(F.col("text"), F.col("start") + 1, F.col("places") + length - 1)
     contexts = texts.select("id", "text", F.inline("owned")).select("key", "n", "id", "start", context.alias("context"))
     contexts = contexts.withColumn("place", F.xxhash64("id", "start"))
@@ -175,19 +175,24 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     return saved(found.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "repeated-spans")
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200, carried: Sequence[str] = ()
+) -> DataFrame:
     """``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the remaining bytes) of every document.
 
     Each byte goes that lies in a string of ``length`` bytes which also starts anywhere else, in the same text or
-    another, overlaps included. Null and empty texts stay empty. Ids must be distinct.
+    another, overlaps included. Null and empty texts stay empty. Ids must be distinct. The columns named in
+    ``carried`` come along in a struct of that name.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    joined = join_details(docs, repeated_spans(docs, length), "id", "left", F.size("spans"))
+    others = F.struct(*carried) if carried else F.lit(0)
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    docs = docs.select(F.col(id_col).alias("id"), text.alias("text"), others.alias("carried"))
+    joined = docs.join(repeated_spans(docs.select("id", "text"), length).hint("merge"), "id", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            for text, spans in zip(batch.column(1).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 data = text.encode()
                 edge = np.zeros(len(data) + 1, np.int32)
                 for span in spans or []:
@@ -197,8 +202,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if spans else data
                 out.append((len(data), len(data) - len(kept), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), kept))
             columns = [pa.array([row[i] for row in out], kind) for i, kind in enumerate([pa.int64()] * 3 + [pa.binary()])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, batch.column(2)], names=names)
 
-    names = [id_col, "n_bytes", "n_removed", "n_spans", "kept"]
+    names = [id_col, "n_bytes", "n_removed", "n_spans", "kept", "carried"]
     kind = docs.schema["id"].dataType.simpleString()
-    return joined.mapInArrow(run, f"`{id_col}` {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    extra = docs.schema["carried"].dataType.simpleString()
+    out = joined.mapInArrow(
+        run, f"`{id_col}` {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, carried {extra}"
+    )
+    return out if carried else out.drop("carried")

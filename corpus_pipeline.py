@@ -36,13 +36,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cuts passages that stand in several places; a character of which only some bytes are left goes too."""
-    kept = remove_repeats(docs).select("doc_id", "n_removed", "kept").where("n_removed > 0")
+    others = [name for name in docs.columns if name not in ("doc_id", "text", "n_chars")]
     readable = F.replace(F.expr("make_valid_utf8(cast(kept as string))"), F.lit("\ufffd"), F.lit(""))
-    kept = saved(kept.select("doc_id", readable.alias("__left")), "pipeline-texts")
-    # Texts are long, so that few fit a broadcast.
-    joined = join_details(docs, kept, "doc_id", "left", F.octet_length("__left") / 30)
-    joined = joined.withColumn("text", F.coalesce("__left", "text")).drop("__left")
-    return joined.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    text = F.when(F.col("n_removed") > 0, readable).otherwise(F.expr("cast(kept as string)"))
+    kept = remove_repeats(docs, carried=others).select("doc_id", "carried.*", text.alias("text"))
+    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
