@@ -52,7 +52,7 @@ def gradient_boosting(rounds: int = 200) -> OneVsRest:
         labelCol="y", featuresCol="features", maxIter=rounds, stepSize=0.1, maxDepth=4, subsamplingRate=0.8,
         minInstancesPerNode=2, seed=SEED,
     )
-    return OneVsRest(classifier=gbt, labelCol="y", featuresCol="features")
+    return OneVsRest(parallelism=3, classifier=gbt, labelCol="y", featuresCol="features")
 
 
 def neural_network(n_features: int, n_classes: int, hidden: list[int], max_iter: int = 100,
