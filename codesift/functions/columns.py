@@ -49,7 +49,7 @@ def _drop_invalid_utf8(content: pa.Array) -> pa.Array:
 def decode_dropping(content: Column) -> Column:
     """UTF-8 text with every invalid byte sequence dropped.
 
-    Valid content is cast on the JVM; only invalid content is handed to Python, which drops the bad bytes.
+    Valid content is cast on the JVM and reaches Python as null; Python drops the bad bytes of the rest.
     A byte-order mark stays as U+FEFF and line endings are unchanged.
     """
     from pyspark.sql import SparkSession
@@ -59,10 +59,8 @@ def decode_dropping(content: Column) -> Column:
     active = SparkSession.getActiveSession()
     if active is not None:
         ship_package(active)
-    as_text = content.cast("string")
-    return F.when(content.isNull(), F.lit(None).cast("string")).when(
-        F.is_valid_utf8(as_text), as_text
-    ).otherwise(_drop_invalid_utf8(content))
+    valid = is_valid_utf8(content)
+    return F.when(valid, content.cast("string")).otherwise(_drop_invalid_utf8(F.when(~valid, content)))
 
 
 def decode_replacing(content: Column) -> Column:
@@ -72,3 +70,8 @@ def decode_replacing(content: Column) -> Column:
 
 def is_valid_utf8(content: Column) -> Column:
     return F.is_valid_utf8(content.cast("string"))
+
+
+def deviation(value: Column) -> Column:
+    """Population standard deviation; exactly 0 for a constant, which merged partial sums can miss by a rounding."""
+    return F.when(F.min(value) == F.max(value), F.lit(0.0)).otherwise(F.stddev_pop(value))

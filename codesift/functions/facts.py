@@ -45,13 +45,14 @@ FACT_FIELDS = [
         T.StructField("kind", T.StringType()),
         T.StructField("name", T.StringType()),
         T.StructField("lineno", T.LongType()),
+        T.StructField("decisions", T.LongType()),
+        T.StructField("methods", T.LongType()),
+        T.StructField("method_decisions", T.LongType()),
     ]))),
-    T.StructField("decisions", T.ArrayType(T.StructType([
-        T.StructField("block", T.IntegerType()),
-        T.StructField("weight", T.IntegerType()),
-    ]))),
+    T.StructField("decisions", T.LongType()),
+    T.StructField("statements", T.LongType()),
     T.StructField("lexemes", T.ArrayType(T.StructType([
-        T.StructField("ctx", T.StringType()),
+        T.StructField("ctx", T.IntegerType()),
         T.StructField("operator", T.BooleanType()),
         T.StructField("key", T.StringType()),
     ]))),
@@ -59,9 +60,7 @@ FACT_FIELDS = [
         T.StructField("line", T.IntegerType()),
         T.StructField("code", T.BooleanType()),
         T.StructField("comment", T.BooleanType()),
-        T.StructField("string", T.BooleanType()),
         T.StructField("multi", T.BooleanType()),
-        T.StructField("logical", T.IntegerType()),
     ]))),
     T.StructField("bindings", T.ArrayType(T.StructType([
         T.StructField("scope", T.IntegerType()),
@@ -81,9 +80,13 @@ FACT_FIELDS = [
 ]
 FACT_NAMES = [f.name for f in FACT_FIELDS]
 
+# Facts of a file can take many times the room of its text, so few files are held at once.
+FILES_PER_BATCH = 32
+
 
 def _facts_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema, keep: list[str]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    parts = (batch.slice(at, FILES_PER_BATCH) for batch in batches for at in range(0, batch.num_rows, FILES_PER_BATCH))
+    for batch in parts:
         codes = batch.column("code").to_pylist()
         rows = [pyfacts.extract(code) for code in codes]
         arrays = [batch.column(name) for name in keep]

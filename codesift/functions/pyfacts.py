@@ -3,17 +3,21 @@
 This is the only place where Python source is parsed. It records flat facts and computes no metric:
 counts, complexities, volumes, line metrics and lint findings are Spark expressions, aggregations and joins
 over these facts (see ``codesift.operators``). Walks are iterative, so a deeply nested file cannot exhaust
-the interpreter stack, and no input can make :func:`extract` raise.
+the interpreter stack. A file that does not parse is a result; any other error, such as an executor short of
+memory, is raised, so that Spark runs the task again instead of losing the file.
 
 Facts of one file:
 
 * ``ok``, ``error_kind``, ``error_line``: the parse outcome.
 * ``nodes``: histogram of ``(node_type, depth, n)`` over every node of the syntax tree, module at depth 0.
 * ``functions``: ``(n_args, has_doc)`` per ``def`` (``async def`` excluded).
-* ``blocks``: functions and classes at module scope and methods of those classes, with their parent class.
-* ``decisions``: ``(block, weight)`` per decision-bearing node; ``block`` is -1 outside listed blocks.
-* ``lexemes``: Halstead operators and operands with their enclosing function name.
-* ``lines``: per physical line that holds a token: code, comment, string-statement and logical-line facts.
+* ``blocks``: functions and classes at module scope and methods of those classes, with their parent class,
+  their own decisions, and for classes the number of methods and the decisions in them.
+* ``decisions``: decisions in the whole file.
+* ``statements``: logical lines: statements plus the headers of their further clauses (``else``, ``case``, ...).
+* ``lexemes``: Halstead operators and operands with the number of their enclosing function; equal operand
+  expressions have equal keys.
+* ``lines``: per non-blank physical line: whether it holds code, a comment, or part of a long string statement.
 * ``bindings``, ``uses``: name facts for lint; each use carries the scopes visible from it, nearest first.
 """
 
@@ -29,14 +33,6 @@ PY_VERSION = "%d.%d" % sys.version_info[:2]
 
 _LINE_BREAK = re.compile(r"\r\n|\r|\n")
 
-# Statements whose header may be followed by a body on the same line (``if x: y``).
-_COMPOUND_KEYWORDS = frozenset(
-    ["if", "elif", "else", "for", "while", "try", "except", "finally", "with", "def", "class", "async"]
-)
-
-_SKIP_TOKENS = frozenset(
-    [tokenize.COMMENT, tokenize.NL, tokenize.NEWLINE, tokenize.INDENT, tokenize.DEDENT, tokenize.ENDMARKER]
-)
 
 def split_lines(code: str) -> list[str]:
     """Physical lines split at \\n, \\r\\n and \\r; a final line break adds no line."""
@@ -55,7 +51,8 @@ def _empty(ok: bool, kind: str | None, line: int | None) -> dict:
         "nodes": [],
         "functions": [],
         "blocks": [],
-        "decisions": [],
+        "decisions": 0,
+        "statements": 0,
         "lexemes": [],
         "lines": [],
         "bindings": [],
@@ -69,37 +66,36 @@ def parse(code: str):
         return ast.parse(code), None, None
     except SyntaxError as exc:  # IndentationError and TabError are subclasses
         return None, type(exc).__name__, exc.lineno
-    except RecursionError:
-        return None, "RecursionError", None
-    except MemoryError:
+    except (RecursionError, MemoryError):  # the parser reports either when its nesting limit is passed
         return None, "RecursionError", None
     except (ValueError, TypeError) as exc:
         return None, type(exc).__name__, None
 
 
 def extract(code: str | None) -> dict:
-    """All facts of one file. Never raises."""
+    """All facts of one file; one that does not parse has ``ok`` false and the kind of error."""
     if code is None:
         return _empty(False, "NoCode", None)
     tree, kind, line = parse(code)
     if tree is None:
         return _empty(False, kind, line)
     facts = _empty(True, None, None)
-    try:
-        _TreeFacts(facts).run(tree)
-        facts["lines"] = _line_facts(code, tree)
-    except (RecursionError, MemoryError):
-        return _empty(False, "RecursionError", None)
+    _TreeFacts(facts).run(tree)
+    facts["lines"] = _line_facts(code, tree)
     return facts
 
 
+_TYPE_PARAMETERS = tuple(getattr(ast, name) for name in ("TypeVar", "ParamSpec", "TypeVarTuple") if hasattr(ast, name))
+_TYPE_ALIAS = tuple(getattr(ast, name) for name in ("TypeAlias",) if hasattr(ast, name))
+_DOCUMENTED = (ast.Module, ast.ClassDef, ast.FunctionDef, ast.AsyncFunctionDef)
+
 # Node types whose children need scope, owner, branch or role handling; every other type is walked plainly.
 _SPECIAL_TYPES = frozenset([
     ast.FunctionDef, ast.AsyncFunctionDef, ast.ClassDef, ast.Lambda, ast.ListComp, ast.SetComp, ast.GeneratorExp,
     ast.DictComp, ast.comprehension, ast.arguments, ast.arg, ast.Name, ast.Tuple, ast.List, ast.Starred,
     ast.Import, ast.ImportFrom, ast.Global, ast.Nonlocal, ast.NamedExpr, ast.Assign, ast.AnnAssign,
     ast.AugAssign, ast.For, ast.AsyncFor, ast.withitem, ast.ExceptHandler, ast.MatchAs, ast.MatchStar,
-    ast.MatchMapping, ast.If, ast.Try, ast.TryStar, ast.Match,
+    ast.MatchMapping, ast.If, ast.Try, ast.TryStar, ast.Match, *_TYPE_PARAMETERS, *_TYPE_ALIAS,
 ])
 _DECISION_TYPES = frozenset([
     ast.If, ast.IfExp, ast.Assert, ast.ExceptHandler, ast.For, ast.AsyncFor, ast.While, ast.Try, ast.TryStar,
@@ -129,20 +125,21 @@ def _is_default_case(case: ast.match_case) -> bool:
     return isinstance(pattern, ast.MatchAs) and pattern.pattern is None and case.guard is None
 
 
-def _has_docstring(fn: ast.AST) -> bool:
-    body = fn.body
-    return bool(body) and isinstance(body[0], ast.Expr) and isinstance(body[0].value, ast.Constant) \
-        and isinstance(body[0].value.value, str)
+def _clause_headers(node: ast.AST) -> int:
+    """Headers of a compound statement beyond its first: ``else``, ``except``, ``finally`` and ``case``.
 
-
-def _operand_key(node: ast.AST, serial: int) -> str:
-    if isinstance(node, ast.Name):
-        return "n:" + node.id
-    if isinstance(node, ast.Attribute):
-        return "a:" + node.attr
-    if isinstance(node, ast.Constant):
-        return "c:%s:%r" % (type(node.value).__name__, node.value)
-    return "x:%d" % serial
+    An ``elif`` is a statement of its own in the tree, at the column of its ``if``.
+    """
+    if isinstance(node, ast.If):
+        rest = node.orelse
+        return 1 if rest and not (isinstance(rest[0], ast.If) and rest[0].col_offset == node.col_offset) else 0
+    if isinstance(node, (ast.For, ast.AsyncFor, ast.While)):
+        return 1 if node.orelse else 0
+    if isinstance(node, (ast.Try, ast.TryStar)):
+        return len(node.handlers) + bool(node.orelse) + bool(node.finalbody)
+    if isinstance(node, ast.Match):
+        return len(node.cases)
+    return 0
 
 
 class _TreeFacts:
@@ -159,26 +156,34 @@ class _TreeFacts:
         self.seq = 0
         self.scopes: list[dict] = []
         self.all_names: list[tuple[str, int]] = []
+        self.lazy_annotations = False
+        self.expression_of: dict[int, int] = {}
+        self.expressions: dict[tuple, int] = {}
 
     # scopes -------------------------------------------------------------------------------------------
-    def _new_scope(self, kind: str, parent: int | None) -> int:
+    def _new_scope(self, kind: str, parent: int | None, lazy: bool = False) -> int:
+        """``lazy``: code in the scope runs later, as in a function, or never."""
         sid = len(self.scopes)
-        self.scopes.append({"id": sid, "kind": kind, "parent": parent, "globals": set(), "nonlocals": set()})
+        self.scopes.append({"id": sid, "kind": kind, "parent": parent, "globals": set(), "nonlocals": set(),
+                            "lazy": lazy or kind in ("function", "lambda")})
         return sid
 
+    def _annotation_scope(self, sid: int) -> int:
+        """Where an annotation written in scope ``sid`` is resolved; it runs at once unless postponed."""
+        return self._new_scope("annotation", sid, lazy=True) if self.lazy_annotations else sid
+
     def _chain(self, sid: int) -> list[dict]:
-        """Scopes visible from ``sid``, nearest first; enclosing class scopes are invisible."""
+        """Scopes visible from ``sid``, nearest first; enclosing class scopes are invisible but to annotations."""
         chain = []
         deferred = False
         current = sid
-        first = True
+        direct = True
         while current is not None:
             scope = self.scopes[current]
-            if first or scope["kind"] != "class":
+            if direct or scope["kind"] != "class":
                 chain.append({"scope": current, "kind": scope["kind"], "deferred": deferred})
-            if scope["kind"] in ("function", "lambda"):
-                deferred = True
-            first = False
+            deferred = deferred or scope["lazy"]
+            direct = direct and scope["kind"] == "annotation"
             current = scope["parent"]
         return chain
 
@@ -213,9 +218,9 @@ class _TreeFacts:
     # walk ---------------------------------------------------------------------------------------------
     def run(self, tree: ast.Module) -> None:
         module_scope = self._new_scope("module", None)
-        # ("node", node, depth, owner_block, ctx_name, scope, branch, class_block, extra)
+        # ("node", node, depth, owner_block, function_number, scope, branch, class_block, extra)
         # ("bind", scope, name, role, line, branch): a binding that must follow its sibling expressions
-        stack: list[tuple] = [("node", tree, 0, -1, "", module_scope, "", None, None)]
+        stack: list[tuple] = [("node", tree, 0, -1, 0, module_scope, "", None, None)]
         while stack:
             item = stack.pop()
             if item[0] == "bind":
@@ -225,6 +230,11 @@ class _TreeFacts:
             stack.extend(reversed(children))
 
         f = self.f
+        for block in f["blocks"]:
+            if block["parent"] >= 0:
+                parent = f["blocks"][block["parent"]]
+                parent["methods"] += 1
+                parent["method_decisions"] += block["decisions"]
         f["nodes"] = [{"node_type": t, "depth": d, "n": n} for (t, d), n in self.hist.items()]
         for name, line in self.all_names:
             self._use(0, name, line, forced=True)
@@ -239,10 +249,13 @@ class _TreeFacts:
         hist[key] = hist.get(key, 0) + 1
         if t in _DECISION_TYPES:
             weight = _decision_weight(node)
-            if weight:
-                f["decisions"].append({"block": owner, "weight": weight})
+            f["decisions"] += weight
+            if owner >= 0:
+                f["blocks"][owner]["decisions"] += weight
+        if isinstance(node, ast.stmt):
+            f["statements"] += 1 + _clause_headers(node)
         if t in _LEXEME_TYPES:
-            self._lexemes(node, ctx, serial)
+            self._lexemes(node, ctx)
         d = depth + 1
         if t not in _SPECIAL_TYPES:
             return [("node", c, d, owner, ctx, sid, branch, class_block, None) for c in ast.iter_child_nodes(node)]
@@ -258,24 +271,22 @@ class _TreeFacts:
             is_class = isinstance(node, ast.ClassDef)
             body_owner = -2  # nested definitions are neither listed nor added to their parent
             if self.scopes[sid]["kind"] == "module" and owner == -1:
-                body_owner = len(f["blocks"])
-                f["blocks"].append({"block": body_owner, "parent": -1,
-                                    "kind": "class" if is_class else "function",
-                                    "name": node.name, "lineno": line})
+                body_owner = self._block(-1, "class" if is_class else "function", node.name, line)
             elif not is_class and class_block is not None and owner == class_block[0]:
-                body_owner = len(f["blocks"])
-                f["blocks"].append({"block": body_owner, "parent": class_block[0], "kind": "method",
-                                    "name": class_block[1] + "." + node.name, "lineno": line})
+                body_owner = self._block(class_block[0], "method", class_block[1] + "." + node.name, line)
             if isinstance(node, ast.FunctionDef):
-                f["functions"].append({"n_args": len(node.args.args), "has_doc": _has_docstring(node)})
-            inner = self._new_scope("class" if is_class else "function", sid)
+                f["functions"].append({"n_args": len(node.args.args), "has_doc": ast.get_docstring(node, clean=False) is not None})
+            outer = self._new_scope("annotation", sid) if getattr(node, "type_params", None) else sid
+            inner = self._new_scope("class" if is_class else "function", outer)
             inner_class = (body_owner, node.name) if is_class and body_owner >= 0 else None
-            rules["body"] = (body_owner, ctx if is_class else node.name, inner, "", inner_class, None)
+            rules["body"] = (body_owner, ctx if is_class else serial, inner, "", inner_class, None)
             # Decisions in decorators, bases, defaults and annotations belong to no block.
-            for field in ("decorator_list", "bases", "keywords", "returns", "type_params"):
-                rules[field] = (-2, ctx, sid, branch, None, None)
+            rules["decorator_list"] = (-2, ctx, sid, branch, None, None)
+            for field in ("bases", "keywords", "type_params"):
+                rules[field] = (-2, ctx, outer, branch, None, None)
             if not is_class:
-                rules["args"] = (-2, ctx, sid, branch, None, {"params": inner})
+                rules["args"] = (-2, ctx, outer, branch, None, {"params": inner})
+                rules["returns"] = (-2, ctx, self._annotation_scope(outer), branch, None, None)
             after.append(("bind", sid, node.name, "class" if is_class else "def", line, branch))
         elif isinstance(node, ast.Lambda):
             inner = self._new_scope("lambda", sid)
@@ -302,6 +313,14 @@ class _TreeFacts:
             params = extra.get("params")
             if params is not None:
                 self._bind(params, node.arg, "param", line, "")
+            rules["annotation"] = (owner, ctx, self._annotation_scope(sid), branch, class_block, None)
+        elif isinstance(node, _TYPE_PARAMETERS):
+            self._bind(sid, node.name, "param", line, "")
+            later = self._new_scope("annotation", sid, lazy=True)
+            rules["bound"] = rules["default_value"] = (owner, ctx, later, branch, class_block, None)
+        elif isinstance(node, _TYPE_ALIAS):
+            later = self._new_scope("annotation", sid, lazy=True)
+            rules["type_params"] = rules["value"] = (owner, ctx, later, branch, class_block, None)
         elif isinstance(node, ast.Name):
             if isinstance(node.ctx, ast.Store):
                 role = extra.get("role", "assign")
@@ -319,6 +338,7 @@ class _TreeFacts:
                 rules["value"] = (owner, ctx, sid, branch, class_block, {"role": inner_role})
         elif isinstance(node, (ast.Import, ast.ImportFrom)):
             is_future = isinstance(node, ast.ImportFrom) and node.module == "__future__"
+            self.lazy_annotations |= is_future and any(alias.name == "annotations" for alias in node.names)
             for alias in node.names:
                 if alias.name == "*":
                     self._bind(sid, "*", "star", line, branch)
@@ -346,6 +366,7 @@ class _TreeFacts:
         elif isinstance(node, ast.AnnAssign):
             role = "assign" if node.value is not None else "annotation"
             rules["target"] = (owner, ctx, sid, branch, class_block, {"role": role})
+            rules["annotation"] = (owner, ctx, self._annotation_scope(sid), branch, class_block, None)
             order = ["value", "annotation", "target"]
         elif isinstance(node, ast.AugAssign):
             rules["target"] = (owner, ctx, sid, branch, class_block, {"role": "augassign"})
@@ -411,7 +432,39 @@ class _TreeFacts:
                 out.append(after_type)
         return out + after
 
-    def _lexemes(self, node: ast.AST, ctx: str, serial: int) -> None:
+    def _block(self, parent: int, kind: str, name: str, line: int) -> int:
+        number = len(self.f["blocks"])
+        self.f["blocks"].append({"block": number, "parent": parent, "kind": kind, "name": name, "lineno": line,
+                                 "decisions": 0, "methods": 0, "method_decisions": 0})
+        return number
+
+    def _expression(self, root: ast.AST) -> int:
+        """A number that equal expressions of the file share, whether read or assigned to.
+
+        An expression is known by its type and the numbers of its parts, so each node is looked at once
+        however deeply operands nest.
+        """
+        known = self.expression_of
+        stack = [root]
+        while stack:
+            node = stack[-1]
+            parts = [c for c in ast.iter_child_nodes(node) if id(c) not in known]
+            if parts:
+                stack.extend(parts)
+                continue
+            stack.pop()
+
+            def part(value):
+                return known[id(value)] if isinstance(value, ast.AST) else (type(value), value)
+
+            shape = (type(node), *(
+                tuple(map(part, value)) if isinstance(value, list) else part(value)
+                for field, value in ast.iter_fields(node) if field not in ("ctx", "kind")
+            ))
+            known[id(node)] = self.expressions.setdefault(shape, len(self.expressions))
+        return known[id(root)]
+
+    def _lexemes(self, node: ast.AST, ctx: int) -> None:
         ops: list[str] = []
         operands: list[ast.AST] = []
         if isinstance(node, ast.BinOp):
@@ -429,8 +482,8 @@ class _TreeFacts:
         lex = self.f["lexemes"]
         for op in ops:
             lex.append({"ctx": ctx, "operator": True, "key": op})
-        for i, operand in enumerate(operands):
-            lex.append({"ctx": ctx, "operator": False, "key": _operand_key(operand, serial * 4096 + i)})
+        for operand in operands:
+            lex.append({"ctx": ctx, "operator": False, "key": str(self._expression(operand))})
 
     def _all_literal(self, value: ast.AST, line: int) -> None:
         if isinstance(value, (ast.List, ast.Tuple)):
@@ -439,91 +492,44 @@ class _TreeFacts:
                     self.all_names.append((elt.value, line))
 
 
+def _docstring_lines(tree: ast.Module, lines: list[str]) -> set[int]:
+    """Lines that hold a docstring, or a part of one, and no other code."""
+    found: set[int] = set()
+    for node in ast.walk(tree):
+        if isinstance(node, _DOCUMENTED) and ast.get_docstring(node, clean=False) is not None:
+            text = node.body[0].value
+            rows = set(range(text.lineno, text.end_lineno + 1))
+            # Columns of the tree count bytes.
+            if lines[text.lineno - 1].encode()[:text.col_offset].strip():
+                rows.discard(text.lineno)
+            rest = lines[text.end_lineno - 1].encode()[text.end_col_offset:].strip()
+            if rest and not rest.startswith(b"#"):
+                rows.discard(text.end_lineno)
+            found |= rows
+    return found
+
+
 def _line_facts(code: str, tree: ast.Module) -> list[dict]:
-    """Facts of each physical line that holds a token."""
+    """Facts of each physical line that is not blank."""
     lines = split_lines(code)
-    n = len(lines)
-    blank = [not ln.strip() for ln in lines]
-
-    string_lines: set[int] = set()
+    documentation = _docstring_lines(tree, lines)
     multi_lines: set[int] = set()
     for node in ast.walk(tree):
-        if isinstance(node, ast.Expr) and isinstance(node.value, ast.Constant) and isinstance(node.value.value, str):
-            start, end = node.lineno, node.end_lineno or node.lineno
-            for ln in range(start, end + 1):
-                string_lines.add(ln)
-                if end > start:
-                    multi_lines.add(ln)
-
-    code_lines: set[int] = set()
-    comment_lines: set[int] = set()
-    logical: dict[int, int] = {}
-    try:
-        tokens = list(tokenize.generate_tokens(io.StringIO(code, newline=None).readline))
-    except (tokenize.TokenError, SyntaxError, ValueError):
-        tokens = []
+        if isinstance(node, ast.Expr) and isinstance(node.value, ast.Constant) and isinstance(node.value.value, str) \
+                and node.end_lineno > node.lineno:
+            multi_lines.update(range(node.lineno, node.end_lineno + 1))
 
-    segment: list[tokenize.TokenInfo] = []
-    depth = 0
-
-    def close_segment():
-        if not segment:
-            return
-        first = segment[0]
-        count = 1
-        if first.type == tokenize.NAME and first.string in _COMPOUND_KEYWORDS:
-            colon_at = None
-            level = 0
-            for i, tok in enumerate(segment):
-                if tok.type == tokenize.OP:
-                    if tok.string in "([{":
-                        level += 1
-                    elif tok.string in ")]}":
-                        level -= 1
-                    elif tok.string == ":" and level == 0 and colon_at is None:
-                        colon_at = i
-            if colon_at is not None and colon_at < len(segment) - 1:
-                count = 2
-        row = first.start[0]
-        logical[row] = logical.get(row, 0) + count
-        segment.clear()
-
-    for tok in tokens:
-        ttype = tok.type
-        if ttype == tokenize.COMMENT:
-            comment_lines.add(tok.start[0])
-            continue
-        if ttype == tokenize.NEWLINE or ttype == tokenize.ENDMARKER:
-            close_segment()
-            depth = 0
-            continue
-        if ttype in _SKIP_TOKENS:
-            continue
-        if ttype == tokenize.OP:
-            if tok.string in "([{":
-                depth += 1
-            elif tok.string in ")]}":
-                depth -= 1
-            elif tok.string == ";" and depth == 0:
-                close_segment()
-                continue
-        segment.append(tok)
-        for ln in range(tok.start[0], tok.end[0] + 1):
-            if ln not in string_lines:
-                code_lines.add(ln)
-    close_segment()
-
-    out = []
-    for ln in sorted(code_lines | comment_lines | string_lines | set(logical)):
-        if ln < 1 or ln > n or blank[ln - 1]:
-            continue
-        is_code = ln in code_lines
-        out.append({
-            "line": ln,
-            "code": is_code,
-            "comment": ln in comment_lines,
-            "string": (ln in string_lines) and not is_code,
-            "multi": ln in multi_lines,
-            "logical": logical.get(ln, 0),
-        })
-    return out
+    comment_lines: set[int] = set()
+    only_comment: set[int] = set()
+    for tok in tokenize.generate_tokens(io.StringIO(code, newline=None).readline):
+        if tok.type == tokenize.COMMENT:
+            row, column = tok.start
+            comment_lines.add(row)
+            if not lines[row - 1][:column].strip():
+                only_comment.add(row)
+
+    return [
+        {"line": row, "code": row not in only_comment and row not in documentation,
+         "comment": row in comment_lines, "multi": row in multi_lines}
+        for row, text in enumerate(lines, 1) if text.strip()
+    ]

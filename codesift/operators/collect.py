@@ -58,7 +58,7 @@ def scan_source_files(
     ranked = eligible.withColumn(
         "file_rank", F.row_number().over(Window.partitionBy("repo_id").orderBy(*TR.breadth_first_order()))
     ).where(F.col("file_rank") <= k)
-    winners = ranked.join(F.broadcast(selected), "repo_id", "inner").select(
+    winners = bounded_join(ranked, selected, "repo_id", "inner", selection_rows).select(
         F.col("entry_id").alias("file_id"),
         F.col("full_name").alias("repo"),
         F.col("html_url").alias("repo_url"),

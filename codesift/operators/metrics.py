@@ -45,7 +45,7 @@ def sloc() -> Column:
 
 
 def lloc() -> Column:
-    return _sum(F.col("lines"), lambda ln: ln["logical"])
+    return F.col("statements")
 
 
 def multi() -> Column:
@@ -68,24 +68,13 @@ def _block_scores() -> Column:
     Functions and methods score 1 + their own decisions. A class with ``m`` methods scores
     ``floor(total / m) + (m > 1)`` where ``total`` is 1 + its own decisions + its methods' scores.
     """
-    own = F.transform(
-        F.col("blocks"),
-        lambda b: b.withField(
-            "own",
-            1 + _sum(F.filter(F.col("decisions"), lambda d: d["block"] == b["block"]), lambda d: d["weight"]),
-        ),
-    )
-
     def score(b):
-        methods = F.filter(own, lambda m: (m["parent"] == b["block"]) & (m["kind"] == "method"))
-        m = F.size(methods).cast("bigint")
-        total = b["own"] + _sum(methods, lambda x: x["own"])
-        class_score = F.when(m > 0, F.floor(total / m) + F.when(m > 1, 1).otherwise(0)).otherwise(total)
-        return b.withField(
-            "complexity", F.when(b["kind"] == "class", class_score).otherwise(b["own"]).cast("bigint")
-        )
+        own = 1 + b["decisions"]
+        total = own + b["methods"] + b["method_decisions"]
+        of_class = F.floor(total / b["methods"]) + F.when(b["methods"] > 1, 1).otherwise(0)
+        return b.withField("complexity", F.when(b["methods"] > 0, of_class).otherwise(own).cast("bigint"))
 
-    return F.transform(own, score)
+    return F.transform("blocks", score)
 
 
 def block_complexity(facts: DataFrame) -> DataFrame:
@@ -97,7 +86,7 @@ def block_complexity(facts: DataFrame) -> DataFrame:
 
 
 def total_complexity() -> Column:
-    return 1 + _sum(F.col("decisions"), lambda d: d["weight"])
+    return 1 + F.col("decisions")
 
 
 def avg_cc() -> Column:
@@ -134,7 +123,7 @@ def halstead_counts() -> dict[str, Column]:
     n2 = F.size(_operands()).cast("bigint")
     h1 = F.size(F.array_distinct(F.transform(_operators(), lambda x: x["key"]))).cast("bigint")
     h2 = F.size(F.array_distinct(
-        F.transform(_operands(), lambda x: F.concat(x["ctx"], F.lit("\u0001"), x["key"]))
+        F.transform(_operands(), lambda x: F.struct(x["ctx"], x["key"]))
     )).cast("bigint")
     return {"n1": n1, "n2": n2, "h1": h1, "h2": h2}
 

@@ -77,3 +77,17 @@ def test_rules(spark):
     assert counts[1].lint_errors == 1 and counts[1].lint_warnings == 2
     assert counts[4].lint_errors == 1 and counts[4].lint_per_loc == 1.0
     assert all(counts[k].lint_total == counts[k].lint_errors + counts[k].lint_warnings for k in counts)
+
+
+def test_annotations_and_type_parameters(spark):
+    node = "class Node:\n    def next(self) -> Node:\n        x: Node = self\n        return x\n"
+    facts = with_facts(make_files(spark, {
+        1: "from __future__ import annotations\n" + node,
+        2: node,
+        3: "def first[T](items: list[T]) -> T:\n    y: T = items[0]\n    return y\n"
+           "class Box[K: Later](dict[K, int]):\n    def get[V](self, key: K, other: V) -> K | V: ...\n"
+           "type Pair[P] = tuple[P, Later]\nLater = Pair\n",
+        4: "from __future__ import annotations\nclass A:\n    Kind = int\n    def f(self, k: Kind) -> Missing: ...\n",
+    }))
+    found = [(r.file_id, r.line, r.rule, r.name) for r in L.lint_findings(facts).collect()]
+    assert sorted(found) == [(2, 2, "undefined_name", "Node"), (4, 4, "undefined_name", "Missing")]

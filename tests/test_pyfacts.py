@@ -4,6 +4,7 @@ import ast
 import glob
 import os
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -77,5 +78,52 @@ def test_blocks_methods_and_unlisted_closures():
     facts = extract(code)
     blocks = {(b["kind"], b["name"]) for b in facts["blocks"]}
     assert blocks == {("function", "top"), ("class", "K"), ("method", "K.m"), ("method", "K.n")}
-    owners = [d["block"] for d in facts["decisions"]]
-    assert -2 in owners  # the closure's branch belongs to no block
+    own = {b["name"]: b["decisions"] for b in facts["blocks"]}
+    assert facts["decisions"] == 2 and own == {"top": 0, "K": 0, "K.m": 1, "K.n": 0}  # no block owns the closure's branch
+
+
+def _statements(code):
+    return extract(code)["statements"]
+
+
+def test_logical_lines():
+    assert _statements("@cache\n@other(1)\ndef f():\n    return 1\n") == 2
+    assert _statements("match x:\n    case 1: y = 2\n    case _:\n        pass\n") == 5
+    assert _statements("if a: b\nelif c: d\nelse: e\n") == 6
+    assert _statements("if a:\n    b\nelse:\n    if c:\n        d\n") == 5
+    assert _statements("try: a\nexcept E: b\nelse: c\nfinally: d\n") == 8
+    assert _statements("'doc'; a = 1; b = [x for x in a]\n") == 3
+
+
+def _source_lines(code):
+    return [ln["line"] for ln in extract(code)["lines"] if ln["code"]]
+
+
+def test_only_docstrings_are_left_out_of_the_source_lines():
+    assert _source_lines("def f(): 'doc'\n") == [1]
+    assert _source_lines("'''a\n\nb'''\nx = 1\n'bare'\n") == [4, 5]
+    assert _source_lines("class é: 'a'; y = 1\nclass B:\n    'doc'  # why\n    z = 1\n") == [1, 2, 4]
+    assert _source_lines("x = 1 + \\\n  \\\n  2  # sum\n# alone\ns = '''\n# text\n'''\n") == [1, 2, 3, 5, 6, 7]
+
+
+def _distinct_operands(code):
+    return len({(x["ctx"], x["key"]) for x in extract(code)["lexemes"] if not x["operator"]})
+
+
+def test_operands_are_told_apart_by_expression_and_function():
+    twice = "class %s:\n    def __init__(self, n):\n        self.n = n + 1\n"
+    assert _distinct_operands(twice % "A") == 2
+    assert _distinct_operands(twice % "A" + twice % "B") == 4
+    assert _distinct_operands("a.x + b.x") == 2
+    assert _distinct_operands("f(x) + f(x)") == 1
+    assert _distinct_operands("x += 1\nx + 1.0\n") == 3
+    assert _distinct_operands("a < " + " < ".join("b%d" % i for i in range(5000)) + "\nc + d\n") == 5003
+
+
+def test_memory_shortage_is_not_a_parse_failure(monkeypatch):
+    def exhausted(tree):
+        raise MemoryError
+
+    monkeypatch.setattr(ast, "walk", exhausted)
+    with pytest.raises(MemoryError):
+        extract("x = 1\n")
