@@ -21,20 +21,13 @@ from codesift.operators import prep as PP
 SEED = 42
 
 
-def with_vector(rows: DataFrame, exclude: list[str] | None = None) -> DataFrame:
-    """``features`` vector: the numeric features (minus ``exclude``) then the TF-IDF array."""
-    exclude = set(exclude or [])
-    numeric = [c for c in PP.NUMERIC_FEATURES if c not in exclude]
+def with_vector(rows: DataFrame) -> DataFrame:
+    """``features`` vector: the numeric features, then the TF-IDF array."""
     assembled = rows.withColumn("_tfidf_vec", array_to_vector("tfidf"))
-    return VectorAssembler(inputCols=numeric + ["_tfidf_vec"], outputCol="features") \
+    return VectorAssembler(inputCols=PP.NUMERIC_FEATURES + ["_tfidf_vec"], outputCol="features") \
         .transform(assembled).drop("_tfidf_vec")
 
 
-def feature_list(vocab_terms: list[str], exclude: list[str] | None = None) -> list[str]:
-    exclude = set(exclude or [])
-    return [c for c in PP.NUMERIC_FEATURES if c not in exclude] + [f"tfidf_{t}" for t in vocab_terms]
-
-
 def random_forest(weight_col: str = "weight", trees: int = 300) -> RandomForestClassifier:
     """Balanced forest: 300 trees, at least 2 rows per leaf (so 4 to split), sqrt of the features per split.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from codesift.functions.columns import deviation
 from codesift.operators import metrics as M
 from codesift.operators import syntax as S
 
@@ -94,7 +95,7 @@ def feature_names(vocabulary_terms: list[str]) -> list[str]:
 
 
 def fit_scaler(features: DataFrame, split: DataFrame, vocab_size: int) -> list[tuple[float, float]]:
-    """Mean and scale (population std, 1 when 0) of every feature over the training rows.
+    """Mean and scale (population std, 1 for a constant feature) of every feature over the training rows.
 
     One aggregation over the training rows; the state has one entry per feature and is returned to the
     driver as the fitted model.
@@ -103,10 +104,10 @@ def fit_scaler(features: DataFrame, split: DataFrame, vocab_size: int) -> list[t
     aggs = []
     for name in NUMERIC_FEATURES:
         v = F.coalesce(F.col(name).cast("double"), F.lit(0.0))
-        aggs += [F.avg(v), F.stddev_pop(v)]
+        aggs += [F.avg(v), deviation(v)]
     for i in range(vocab_size):
         v = F.coalesce(F.col("tfidf")[i], F.lit(0.0))
-        aggs += [F.avg(v), F.stddev_pop(v)]
+        aggs += [F.avg(v), deviation(v)]
     row = train.agg(*aggs).collect()[0]
     state = []
     for j in range(0, len(row), 2):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from codesift.functions.columns import round_half_even
+from codesift.functions.columns import deviation, round_half_even
 
 
 def label_distribution(labelled: DataFrame, label: str = "quality_label") -> DataFrame:
@@ -123,7 +123,7 @@ def label_correlation(table: DataFrame, features: list[str], target: str = "y")
     aggs = []
     for c in features:
         x = F.col(c).cast("double")
-        aggs.append(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias(c))
+        aggs.append(F.try_divide(F.covar_pop(x, y), deviation(x) * deviation(y)).alias(c))
     wide = table.agg(*aggs)
     long = wide.unpivot([], features, "feature", "r")
     ranked = long.select("feature", F.abs("r").alias("abs_r")).withColumn(

@@ -117,6 +117,10 @@ def top_terms_per_label(weights: DataFrame, labels: DataFrame, k: int = 8) -> Da
     sums = weights.join(labels.select("file_id", "quality_label"), "file_id").groupBy("quality_label", "term").agg(
         F.sum("weight").alias("total")
     )
+    names = [r.quality_label for r in files_per_label.select("quality_label").collect()]
+    # A term that no file of a label uses has mean 0 there and still takes part in the ranking.
+    sums = sums.groupBy("term").pivot("quality_label", names).agg(F.first("total")).fillna(0.0) \
+        .unpivot("term", names, "quality_label", "total")
     means = sums.join(F.broadcast(files_per_label), "quality_label").select(
         "quality_label", "term", (F.col("total") / F.col("files")).alias("mean_weight")
     )

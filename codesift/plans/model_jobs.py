@@ -5,6 +5,12 @@ Models train on the scaled training rows with ``y`` from the label map and are e
 
 from __future__ import annotations
 
+import copy
+from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,17 +32,32 @@ MODEL_NAMES = ["random_forest", "gradient_boosting", "neural_dense", "neural_seq
 class Training:
     """Scaled, weighted train and test rows of one feature build, vectorised once."""
 
-    def __init__(self, spark: SparkSession, root: str, exclude: list[str] | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.fb = FB.build(spark, root)
         rows, self.scaler = self.fb.scaled()
         weights = PP.class_weights(self.fb.split).select("y", "weight")
-        vec = MD.with_vector(rows.join(F.broadcast(weights), "y", "left"), exclude)
+        vec = MD.with_vector(rows.join(F.broadcast(weights), "y", "left"))
         self.rows = vec.select("file_id", "y", "split", "weight", "features").checkpoint(eager=True)
-        self.train = self.rows.where(F.col("split") == "train")
-        self.test = self.rows.where(F.col("split") == "test")
-        self.names = MD.feature_list(self.fb.vocab_terms, exclude)
+        self.names = PP.feature_names(self.fb.vocab_terms)
         self.n_classes = self.fb.label_map.count()
 
+    @property
+    def train(self) -> DataFrame:
+        return self.rows.where(F.col("split") == "train")
+
+    @property
+    def test(self) -> DataFrame:
+        return self.rows.where(F.col("split") == "test")
+
+    def without(self, features: list[str]) -> "Training":
+        """The same rows and split with some features left out of the vectors."""
+        kept = [i for i, name in enumerate(self.names) if name not in features]
+        other = copy.copy(self)
+        other.names = [self.names[i] for i in kept]
+        other.rows = VectorSlicer(inputCol="all_features", outputCol="features", indices=kept).transform(
+            self.rows.withColumnRenamed("features", "all_features")).drop("all_features")
+        return other
+
     def estimator(self, name: str):
         n = len(self.names)
         k = max(int(self.n_classes), 2)
@@ -58,6 +79,12 @@ class Training:
         return float(r.accuracy), float(r.weighted_f1)
 
 
+def side_by_side(work: Callable, items: list) -> list:
+    """``work`` of every item at the same time: small models leave most of a cluster idle when fitted in turn."""
+    with ThreadPool(len(items)) as pool:
+        return pool.map(inheritable_thread_target(work), items)
+
+
 def random_forest(spark: SparkSession, root: str) -> DataFrame:
     t = Training(spark, root)
     return MD.predictions(t.fit("random_forest"), t.test)
@@ -77,7 +104,7 @@ def training_history(spark: SparkSession, root: str, max_epochs: int = 100, pati
     """Epoch-by-epoch network training on 80% of the train rows, validated on the other 20%.
 
     Each epoch is one optimiser pass warm-started from the previous weights; training stops after
-    ``patience`` epochs without a lower validation loss, and the best epoch's weights are kept.
+    ``patience`` epochs without a lower validation loss, and the best epoch's network is saved.
     """
     t = Training(spark, root)
     holdout = PP.stratified_split(t.train.select("file_id", "y"), seed=PP.SEED + 1).checkpoint(eager=True)
@@ -94,9 +121,11 @@ def training_history(spark: SparkSession, root: str, max_epochs: int = 100, pati
         val_loss, val_acc = MD.log_loss_accuracy(model, val_rows)
         history.append((epoch, loss, acc, val_loss, val_acc))
         if val_loss < best[0]:
-            best = (val_loss, weights, epoch)
+            best = (val_loss, model, epoch)
         elif epoch - best[2] >= patience:
             break
+    if best[1] is not None:
+        best[1].write().overwrite().save(f"{run_folder(spark, 'network')}/model")
     return spark.createDataFrame(
         history, "epoch int, loss double, accuracy double, val_loss double, val_accuracy double"
     )
@@ -142,13 +171,13 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, t: Training, names=MODEL_NAMES) -> tuple[DataFrame, dict]:
-    rows, models = [], {}
-    for name in names:
+    def score(name):
         model = t.fit(name)
-        models[name] = model
-        acc, f1 = t.evaluate(name, model)
-        rows.append((name, acc, f1))
-    return spark.createDataFrame(rows, "model string, accuracy double, weighted_f1 double"), models
+        return model, (name, *t.evaluate(name, model))
+
+    scored = side_by_side(score, list(names))
+    results = spark.createDataFrame([row for _, row in scored], "model string, accuracy double, weighted_f1 double")
+    return results, {row[0]: model for model, row in scored}
 
 
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -201,11 +230,14 @@ def model_io(spark: SparkSession, root: str) -> DataFrame:
 
 def leakage_free_training(spark: SparkSession, root: str) -> DataFrame:
     """Scores of every model with all features and without the label's own inputs (mi_score, avg_cc)."""
-    rows = []
-    for feature_set, exclude in (("all", None), ("no_label_inputs", ["mi_score", "avg_cc"])):
-        t = Training(spark, root, exclude)
-        results, _ = _scores(spark, t)
-        rows += [(r.model, feature_set, r.accuracy, r.weighted_f1) for r in results.collect()]
+    t = Training(spark, root)
+    feature_sets = {"all": t, "no_label_inputs": t.without(["mi_score", "avg_cc"])}
+
+    def score(feature_set):
+        results, _ = _scores(spark, feature_sets[feature_set])
+        return [(r.model, feature_set, r.accuracy, r.weighted_f1) for r in results.collect()]
+
+    rows = [row for part in side_by_side(score, list(feature_sets)) for row in part]
     return spark.createDataFrame(rows, "model string, feature_set string, accuracy double, weighted_f1 double")
 
 
