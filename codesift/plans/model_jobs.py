@@ -79,10 +79,10 @@ class Training:
         return float(r.accuracy), float(r.weighted_f1)
 
 
-def side_by_side(work: Callable, items: list) -> list:
+def side_by_side(spark: SparkSession, work: Callable, items: list) -> list:
     """``work`` of every item at the same time: small models leave most of a cluster idle when fitted in turn."""
     with ThreadPool(len(items)) as pool:
-        return pool.map(inheritable_thread_target(work), items)
+        return pool.map(inheritable_thread_target(spark)(work), items)
 
 
 def random_forest(spark: SparkSession, root: str) -> DataFrame:
@@ -175,7 +175,7 @@ def _scores(spark: SparkSession, t: Training, names=MODEL_NAMES) -> tuple[DataFr
         model = t.fit(name)
         return model, (name, *t.evaluate(name, model))
 
-    scored = side_by_side(score, list(names))
+    scored = side_by_side(spark, score, list(names))
     results = spark.createDataFrame([row for _, row in scored], "model string, accuracy double, weighted_f1 double")
     return results, {row[0]: model for model, row in scored}
 
@@ -237,7 +237,7 @@ def leakage_free_training(spark: SparkSession, root: str) -> DataFrame:
         results, _ = _scores(spark, feature_sets[feature_set])
         return [(r.model, feature_set, r.accuracy, r.weighted_f1) for r in results.collect()]
 
-    rows = [row for part in side_by_side(score, list(feature_sets)) for row in part]
+    rows = [row for part in side_by_side(spark, score, list(feature_sets)) for row in part]
     return spark.createDataFrame(rows, "model string, feature_set string, accuracy double, weighted_f1 double")
 
 
