@@ -1,14 +1,17 @@
 """License scan: which notices of known licenses stand in a text.
 
-Two ways are combined. Phrases that name a license are found word for word anywhere in a text. And every line is
-compared with license notices as sets of words, by an exact similarity join: words are ordered from rare to
-frequent over all lines, and a line is compared with a notice only if one of the notice's rarest words, the
-lengths and the places of the shared word allow the wanted containment.
+Two ways are combined. Phrases that name a license are found word for word anywhere in a text. And blocks of text
+are compared with license notices as sets of words, by an exact similarity join: words are ordered from rare to
+frequent over all blocks, and a block is compared with a notice only if one of the notice's rarest words, the
+lengths and the places of the shared word allow the wanted containment. A block is a line and the words that follow
+it, as notices are often wrapped.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +41,9 @@ NOTICES = [
 #: Everything but digits, ASCII letters in lower case and characters beyond ASCII.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+#: The same without line breaks.
+BETWEEN_WORDS_OF_LINE = r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+"
+
 
 def spelled_words(text: Column) -> Column:
     """The words of a text in lower case with one space around each."""
@@ -85,7 +91,14 @@ def find_phrases(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def _words(text: Column) -> Column:
-    return F.array_distinct(F.split(F.trim(spelled_words(text)), " "))
+    return F.split(F.trim(spelled_words(text)), " ")
+
+
+def _blocks(text: Column, reach: int) -> Column:
+    """For each line its words and, after a line break, up to ``reach`` words that follow; nothing for empty lines."""
+    plain = F.regexp_replace(F.lower(text), BETWEEN_WORDS_OF_LINE, " ")
+    block = rf"(?<![^\n])(?=( *+[^ \n][^\n]*+(?:[ \n]++[^ \n]++){{0,{reach}}})|)"
+    return F.regexp_extract_all(plain, F.lit(block), F.lit(1))
 
 
 def match_notices(
@@ -95,45 +108,68 @@ def match_notices(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """``id_col``, ``line``, ``label`` and ``containment`` of every line and notice that share enough words.
+    """``id_col``, ``line``, ``label`` and ``containment`` of every notice and the line on which it begins.
 
-    Containment is the share of the notice's distinct words that the line holds. Each pair that reaches
-    ``threshold`` is returned once; lines are numbered from 0. Null and empty texts match nothing.
+    Containment is the share of the notice's distinct words that stand on the line or among the words that follow
+    it, up to twice as many as the notice has. Each pair that reaches ``threshold`` is returned once, unless the
+    following lines reach it as early without this one; lines are numbered from 0. Null and empty texts match
+    nothing.
     """
     spark = docs.sparkSession
     spelled = spark.createDataFrame(notices, "label string, text string").select("label", _words(F.col("text")).alias("words"))
-    wanted = [(row.label, set(row.words)) for row in spelled.collect()]
-    known = sorted(set().union(*[words for _, words in wanted]))
-    # Other words can't be shared, so each line keeps only those of the notices.
-    lines = docs.select(F.col(id_col), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "__text"))
-    words = F.array_intersect(F.split(spelled_words(F.col("__text")), " "), F.lit(known))
-    lines = saved(lines.select(id_col, "line", words.alias("words")).where(F.size("words") > 0), "license-lines")
-
-    counted = lines.select(F.explode("words").alias("word")).groupBy("word").count().collect()
+    wanted = [(row.label, sorted(set(row.words)), 2 * len(row.words)) for row in spelled.collect()]
+    known = sorted(set().union(*[words for _, words, _ in wanted]))
+
+    def needed_of(words: list[str]) -> int:
+        return ceil(threshold * len(words) - 1e-9)
+
+    def may_match(held: Column) -> Column:
+        return reduce(or_, [F.size(F.array_intersect(held, F.lit(words))) >= needed_of(words) for _, words, _ in wanted])
+
+    # What a whole text lacks, none of its blocks can hold. The array of one makes Spark split the text only once.
+    text = F.col(text_col)
+    texts = docs.where(F.exists(F.array(F.array_intersect(_words(text), F.lit(known))), may_match))
+    blocks = texts.select(F.col(id_col), F.posexplode(_blocks(text, max(row[2] for row in wanted))).alias("line", "__text"))
+    own = F.substring_index("__text", "\n", 1)
+    after = F.split(F.trim(F.expr("substring(__text, char_length(substring_index(__text, '\n', 1)) + 1)"), F.lit(" \n")), "[ \n]+")
+    # Other words can't be shared, so only those of the notices are kept; what follows keeps its distances.
+    blocks = blocks.select(
+        id_col,
+        "line",
+        F.array_intersect(F.split(own, " "), F.lit(known)).alias("own"),
+        F.transform(after, lambda word: F.when(word.isin(known), word)).alias("after"),
+    )
+    blocks = saved(blocks.where(F.size("own") > 0), "license-blocks")
+    blocks = blocks.withColumn("words", F.array_union("own", F.array_compact("after")))
+
+    counted = blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()
     frequency = {row.word: row["count"] for row in counted}
     ordered = sorted(known, key=lambda word: (frequency.get(word, 0), word))
     index = []
-    for notice, (label, words_of_notice) in enumerate(wanted):
+    for notice, (label, words_of_notice, reach) in enumerate(wanted):
         ranks = sorted(ordered.index(word) for word in words_of_notice)
-        needed = ceil(threshold * len(ranks) - 1e-9)
-        # A line that shares ``needed`` words must hold one of the rarest len - needed + 1.
+        needed = needed_of(words_of_notice)
+        # A block that shares ``needed`` words must hold one of the rarest len - needed + 1.
         for place, rank in enumerate(ranks[: len(ranks) - needed + 1]):
-            index.append((rank, notice, label, ranks, needed, place))
+            index.append((rank, notice, label, words_of_notice, reach, needed, place))
     prefixes = spark.createDataFrame(
-        index, "rank int, notice int, label string, wanted array<int>, needed int, place int"
+        index, "rank int, notice int, label string, wanted array<string>, reach int, needed int, place int"
     )
     ranks = F.array_sort(F.transform("words", lambda word: F.array_position(F.lit(ordered), word).cast("int") - 1))
-    shared = F.size(F.array_intersect("ranks", "wanted"))
+    here = F.array_intersect("own", "wanted")
+    follows = F.array_intersect(F.slice("after", F.lit(1), F.col("reach")), F.col("wanted"))
+    # The following lines alone reach the containment with their word number ``needed``; this line must spare that one.
+    begins = F.size(F.array_union(here, F.slice(follows, F.lit(1), F.col("needed") - 1))) >= F.col("needed")
     return (
-        lines.where(F.size("words") >= min(row[4] for row in index))
-        .select(id_col, "line", ranks.alias("ranks"))
-        .select(id_col, "line", "ranks", F.posexplode("ranks").alias("__place", "rank"))
+        blocks.where(F.size("words") >= min(row[5] for row in index))
+        .select(id_col, "line", "own", "after", ranks.alias("ranks"))
+        .select(id_col, "line", "own", "after", F.size("ranks").alias("__size"), F.posexplode("ranks").alias("__place", "rank"))
         .join(F.broadcast(prefixes), "rank")
         # If this is the first shared word, no more can be shared than what follows it on either side.
-        .where(F.size("ranks") - F.col("__place") >= F.col("needed"))
+        .where(F.col("__size") - F.col("__place") >= F.col("needed"))
         .where(F.size("wanted") - F.col("place") >= F.col("needed"))
-        .where(shared >= F.col("needed"))
-        .select(id_col, "line", "notice", "label", (shared / F.size("wanted")).alias("containment"))
+        .where(begins)
+        .select(id_col, "line", "notice", "label", (F.size(F.array_union(here, follows)) / F.size("wanted")).alias("containment"))
         .distinct()
         .drop("notice")
     )

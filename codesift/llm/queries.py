@@ -75,7 +75,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
-    """Which licenses does each document name, by a fixed phrase or by a whole notice on a line?
+    """Which licenses does each document name, by a fixed phrase or by a whole notice?
 
     ``base_labels`` come from the phrases alone; ``labels`` add those of the notices. ``score`` is 1 with a
     phrase, else how much of the best notice was found.

@@ -96,6 +96,21 @@ def test_licenses(spark):
     assert [row.doc_id for row in match_notices(documents(spark, rows)).where("label = 'gpl-3'").collect()] == [3]
 
 
+def test_notices_wrapped_over_lines(spark):
+    texts = [
+        "# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated files",
+        "the\n\n * Redistribution and use in source and binary forms, with or without\n *\n * modification, are permitted provided",
+        "This program is free software: you can redistribute it and/or modify\r\nit under the terms of the GNU General Public License as",
+        "\n".join("Redistribution and use in source and binary forms with or without modification are permitted".split()),
+        "Released under\nthe MIT License\nReleased under\nthe MIT License\nReleased under the MIT License\n",
+        "Released\n" + "and so on " * 9 + "\nunder the MIT License",
+    ]
+    found = sorted((row.doc_id, row.line, row.label) for row in match_notices(documents(spark, list(enumerate(texts)))).collect())
+    assert [row for row in found if row[0] < 3] == [(0, 0, "mit"), (1, 2, "bsd"), (2, 0, "gpl-3")]
+    assert (3, 0, "bsd") in found and {(4, 0, "mit"), (4, 2, "mit"), (4, 4, "mit")} <= set(found)
+    assert not [row for row in found if row[0] == 5]
+
+
 def test_search_matches_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-9, 9, (700, 6))
