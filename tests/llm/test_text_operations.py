@@ -88,6 +88,14 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert all(found[i, i].similarity == 1 and found[i, i].first_word == 70 for i in range(8))
 
 
+def test_leaks_at_the_threshold_are_found(spark):
+    items = [prose(1000 + i, 39).split() for i in range(400)]
+    edited = [" ".join([*words[:19], "else", *words[20:]]) for words in items]  # 30 of 40 shingles are shared
+    bench = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
+    found = find_leaks(documents(spark, list(enumerate(edited))), bench).where("doc_id = item_id and similarity = 0.75")
+    assert found.count() == len(items)
+
+
 def test_licenses(spark):
     rows = [(0, "x under the\nMIT license, CC-BY nc cc by nc"), (1, None), (2, ""), (3, "Licensed under GNU General Public License: this work is version 3"), (4, "under the mitt license")]
     places = {row.doc_id: row for row in find_phrases(documents(spark, rows)).collect()}
