@@ -176,13 +176,19 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
 
 def remove_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200, carried: Sequence[str] = ()
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    length: int = 200,
+    carried: Sequence[str] = (),
+    whole_characters: bool = False,
 ) -> DataFrame:
     """``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the remaining bytes) of every document.
 
     Each byte goes that lies in a string of ``length`` bytes which also starts anywhere else, in the same text or
     another, overlaps included. Null and empty texts stay empty. Ids must be distinct. The columns named in
-    ``carried`` come along in a struct of that name.
+    ``carried`` come along in a struct of that name. With ``whole_characters``, a character goes as a whole if any of
+    its bytes does, so that ``kept`` is text again.
     """
     others = F.struct(*carried) if carried else F.lit(0)
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -199,6 +205,11 @@ def remove_repeats(
                     edge[span["first"]] += 1
                     edge[span["last"]] -= 1
                 gone = np.cumsum(edge[:-1]) > 0
+                if whole_characters and spans:
+                    character = np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80) - 1
+                    cut = np.zeros(character[-1] + 1, bool)
+                    cut[character[gone]] = True
+                    gone = cut[character]
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if spans else data
                 out.append((len(data), len(data) - len(kept), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), kept))
             columns = [pa.array([row[i] for row in out], kind) for i, kind in enumerate([pa.int64()] * 3 + [pa.binary()])]

@@ -35,11 +35,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cuts passages that stand in several places; a character of which only some bytes are left goes too."""
+    """Cuts passages that stand in several places, with the whole characters at their edges."""
     others = [name for name in docs.columns if name not in ("doc_id", "text", "n_chars")]
-    readable = F.replace(F.expr("make_valid_utf8(cast(kept as string))"), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.col("n_removed") > 0, readable).otherwise(F.expr("cast(kept as string)"))
-    kept = remove_repeats(docs, carried=others).select("doc_id", "carried.*", text.alias("text"))
+    kept = remove_repeats(docs, carried=others, whole_characters=True)
+    kept = kept.select("doc_id", "carried.*", F.col("kept").cast("string").alias("text"))
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
