@@ -169,6 +169,24 @@ def text_shares(model: LanguageModel, texts: Sequence[str]) -> np.ndarray:
     return sums / np.maximum(n_words, 1)[:, None]
 
 
+def known_shares(model: LanguageModel, texts: Sequence[str]) -> np.ndarray:
+    """How many of the first and last letters of each text's words the model has learned from, as a share.
+
+    Unlike the shares of the languages it is low for a text in none of them. It is 0 where there are no words, and 1
+    if the model has learned no letters, as with a single language.
+    """
+    learned = (model.features != 0).any(axis=1)
+    if not learned.any():
+        return np.ones(len(texts))
+    sums, n_words = np.zeros(len(texts)), np.zeros(len(texts))
+    for rows, parts in text_groups(texts):
+        words = split_words(parts)
+        row = rows[words.part]
+        n_words += np.bincount(row, minlength=len(texts))
+        sums += np.bincount(row, weights=learned[words.affixes].mean(axis=0), minlength=len(texts))
+    return sums / np.maximum(n_words, 1)
+
+
 def _switching_text(texts: Sequence[str], labels: Sequence[str], n_words: int) -> tuple[list[str], list[str]]:
     """Stretches of 5 to 60 words from the texts in random order, so that chains change their language."""
     rng = np.random.default_rng(11)
@@ -249,13 +267,13 @@ def train_language(
 
 
 def identify_language(
-    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", with_known: bool = False
 ) -> DataFrame:
     """The main language of every whole text and the share of each language in its words.
 
     Returns ``id_col``, ``lang_pred``, ``score`` (the main language's share, 0 to 1) and ``lang_shares``. Texts
     that are null or hold no letter get ``und``, 0 and zeros, as does everything if there was nothing to learn.
-    Ties go to the language that comes first in the alphabet.
+    Ties go to the language that comes first in the alphabet. ``with_known`` adds ``known``, see ``known_shares``.
     """
     names = np.array([*model.languages, UNDETERMINED], dtype=object)
 
@@ -266,6 +284,8 @@ def identify_language(
         keys = pa.array(model.languages * len(texts), pa.string())
         offsets = pa.array(np.arange(len(texts) + 1) * len(model.languages), pa.int32())
         by_language = pa.MapArray.from_arrays(offsets, keys, pa.array(shares.ravel(), pa.float64()))
-        return [pa.array(names[best], pa.string()), pa.array(np.minimum(score, 1.0)), by_language]
+        known = [pa.array(known_shares(model, texts))] if with_known else []
+        return [pa.array(names[best], pa.string()), pa.array(np.minimum(score, 1.0)), by_language, *known]
 
-    return map_texts(docs, id_col, text_col, "lang_pred string, score double, lang_shares map<string,double>", predict)
+    columns = "lang_pred string, score double, lang_shares map<string,double>" + ", known double" * with_known
+    return map_texts(docs, id_col, text_col, columns, predict)

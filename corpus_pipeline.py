@@ -18,6 +18,9 @@ from codesift.llm.repeats import remove_repeats
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+#: The least share of known first and last letters in a learned language; nearly all held-out texts have more.
+KNOWN = 0.85
+
 
 def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     return join_details(docs, saved(ids.select("doc_id"), "pipeline-ids"), "doc_id", how, F.lit(1))
@@ -25,8 +28,9 @@ def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents without letters and those whose words fit no learned language well."""
-    found = identify_language(docs, train_language(docs))
-    return _only(docs, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < 0.3)), "left_anti")
+    found = identify_language(docs, train_language(docs), with_known=True)
+    foreign = (F.col("score") < 0.3) | (F.col("known") < KNOWN)
+    return _only(docs, found.where((F.col("lang_pred") == UNDETERMINED) | foreign), "left_anti")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

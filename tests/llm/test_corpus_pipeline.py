@@ -5,6 +5,17 @@ import random
 import corpus_pipeline
 
 
+def test_texts_in_other_languages_are_dropped(spark):
+    # Made-up texts of a few real words.
+    spoken = {"en": "the house and water of this old town is where people like their bread".split()}
+    spoken["de"] = "das haus und wasser dieser alten stadt ist wo leute ihr brot gern essen".split()
+    rows = [(i, " ".join(random.Random(i).choices(spoken[lang], k=40)), lang) for i, lang in enumerate(["en", "de"] * 20)]
+    rows += [(50, "все люди рождаются свободными и равными", None), (51, "kaikki ihmiset syntyvät vapaina", None), (52, "12 !", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(40))
+
+
 def test_cut_repeats_leaves_other_characters_alone(spark):
     # Made-up texts with a replacement character, as in badly decoded pages. The passage is "\u00e9" and "\u0129" by its
     # first byte and "\u00e9" and "\u00e8" by its last one: they share a byte with each other.
