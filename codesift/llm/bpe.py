@@ -1,14 +1,19 @@
 """Byte-level BPE: encode whole texts by a file of ranks, and decode the ids.
 
-All distinct words of a batch are encoded together. An index leads from each pair of neighbouring tokens to the
-places where it stands; the merges are replayed in the order of their rank, each over all its places at once,
-and only the neighbours of a merged pair are looked up anew.
+Merges never cross the words that a text is split into, so they are replayed over the distinct words of the corpus.
+Texts are split in packs of some megabytes, each of which names a word once; the words of all packs meet in
+buckets by their hash, where each distinct one is encoded once, and the ids go back to the packs.
+
+In a bucket, an index leads from each pair of neighbouring tokens to the places where it stands; the merges are
+replayed in the order of their rank, each over all its places at once, and only the neighbours of a merged pair are
+looked up anew.
 """
 
 from __future__ import annotations
 
 import base64
 import heapq
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -16,13 +21,20 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from codesift.llm.common import distinct, map_texts
+from codesift.llm.common import distinct, saved, text_slices
+from codesift.session import ship_package
 
 #: How the rank files expect a text to be split into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+PACK = 1 << 23  # bytes of the texts that share one list of words
+
 _NONE = np.iinfo(np.int32).max
 
 
@@ -132,53 +144,196 @@ def _table(ranks: bytes) -> MergeTable:
     return MergeTable(ranks)
 
 
-def encode(table: MergeTable, texts: Sequence[str], pattern: str = SPLIT_PATTERN) -> list[np.ndarray]:
-    """The token ids of each text."""
+def read_ranks(path: str) -> bytes:
+    """The contents of a rank file: lines of a base64 token and its rank."""
+    with open(path, "rb") as file:
+        return file.read()
+
+
+def _squeezed(values: np.ndarray, data: bytes = b"") -> bytes:
+    """Whole numbers, and bytes that follow them, in compressed form."""
+    return zstandard.ZstdCompressor(1).compress(len(values).to_bytes(8, "little") + values.astype("<u4").tobytes() + data)
+
+
+def _restored(packed: bytes) -> tuple[np.ndarray, bytes]:
+    raw = zstandard.ZstdDecompressor().decompress(packed)
+    end = 8 + 4 * int.from_bytes(raw[:8], "little")
+    return np.frombuffer(raw[8:end], "<u4"), raw[end:]
+
+
+def _pieces(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of the pieces that begin at ``starts``, one piece after the other."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(int(lengths.sum()))
+
+
+def _pack(texts: Sequence[str], pattern: str, buckets: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, bytes]]]:
+    """The words of each text by number, how many they are, and the list of words of each bucket.
+
+    Words are numbered in the order of their buckets.
+    """
     split = regex.compile(pattern).findall
     numbers: defaultdict[str, int] = defaultdict()
     numbers.default_factory = numbers.__len__
-    spelled = [np.fromiter(map(numbers.__getitem__, split(text)), np.int64) for text in texts]
-    ids, lengths = table.encode_words([word.encode() for word in numbers])
-    starts = np.cumsum(lengths) - lengths
-    out = []
-    for words in spelled:
-        count = lengths[words]
-        shift = starts[words] - (np.cumsum(count) - count)
-        out.append(ids[np.repeat(shift, count) + np.arange(int(count.sum()))])
-    return out
+    spelled = [np.fromiter(map(numbers.__getitem__, split(text)), np.int32) for text in texts]
+    words = [word.encode() for word in numbers]
+    bucket = np.fromiter((zlib.crc32(word) % buckets for word in words), np.int64, len(words))
+    order = np.array(sorted(range(len(words)), key=words.__getitem__), np.int64)
+    order = order[np.argsort(bucket[order], kind="stable")]
+    number = np.empty(len(words), np.int32)
+    number[order] = np.arange(len(words))
+    lists = []
+    for held in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []:
+        named = [words[i] for i in held.tolist()]
+        lists.append((int(bucket[held[0]]), _squeezed(np.array([len(word) for word in named]), b"".join(named))))
+    return number[np.concatenate(spelled)], np.array([len(row) for row in spelled]), lists
 
 
-def read_ranks(path: str) -> bytes:
-    """The contents of a rank file: lines of a base64 token and its rank."""
-    with open(path, "rb") as file:
-        return file.read()
+class _Dictionary:
+    """The ids of all words of a bucket so far; each is encoded when it comes up first."""
+
+    def __init__(self, table: MergeTable) -> None:
+        self.table, self.places = table, {}
+        self.ids, self.starts, self.lengths = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
+    def encode(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and the number of ids of each."""
+        fresh = [word for word in dict.fromkeys(words) if word not in self.places]
+        if fresh:
+            self.places.update(zip(fresh, range(len(self.places), len(self.places) + len(fresh)), strict=True))
+            ids, lengths = self.table.encode_words(fresh)
+            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+            self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
+        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        return self.ids[_pieces(self.starts[at], self.lengths[at])], self.lengths[at]
+
+
+def _packed_texts(docs: DataFrame, pattern: str, buckets: int) -> DataFrame:
+    """For each pack of texts a row of its ``ids`` and words by number (bucket -1), and the words of each bucket."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = TaskContext.get().partitionId() << 32
+        for ids, texts in text_slices(batches, PACK):
+            words, counts, lists = _pack(texts, pattern, buckets)
+            rows = [(-1, _squeezed(np.concatenate([counts, words]))), *lists]
+            owners = pa.ListArray.from_arrays(pa.array([0] + [len(ids)] * len(rows), pa.int32()), ids)
+            columns = [pa.array([pack] * len(rows)), pa.array([row[0] for row in rows], pa.int32()), pa.array([row[1] for row in rows]), owners]
+            yield pa.RecordBatch.from_arrays(columns, names=["pack", "bucket", "data", "ids"])
+            pack += 1
+
+    return docs.mapInArrow(run, _schema(docs))
 
-def encode_texts(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+
+def _schema(docs: DataFrame) -> StructType:
+    kinds = {"pack": LongType(), "bucket": IntegerType(), "data": BinaryType(), "ids": ArrayType(docs.schema[0].dataType)}
+    return StructType([StructField(name, kind) for name, kind in kinds.items()])
+
+
+def _encoded_lists(lists: DataFrame, ranks: bytes) -> DataFrame:
+    """``lists`` with the ids of the words in place of their letters."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def done() -> pa.RecordBatch:
+            ids, counts = dictionary.encode([word for _, _, words in held for word in words])
+            lasts = np.cumsum(counts)
+            data, first = [], 0
+            for _, _, words in held:
+                last = first + len(words)
+                of_list = ids[lasts[first] - counts[first] : lasts[last - 1]]
+                data.append(_squeezed(counts[first:last], of_list.astype("<u4").tobytes()))
+                first = last
+            packs, buckets, _ = zip(*held, strict=True)
+            return pa.RecordBatch.from_arrays([pa.array(packs), pa.array(buckets, pa.int32()), pa.array(data)], names=["pack", "bucket", "data"])
+
+        dictionary = _Dictionary(_table(ranks))
+        held, size = [], 0
+        for batch in batches:
+            for pack, bucket, data in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                lengths, letters = _restored(data)
+                ends = np.cumsum(lengths, dtype=np.int64).tolist()
+                held.append((pack, bucket, [letters[first:last] for first, last in zip([0, *ends], ends, strict=False)]))
+                size += len(letters)
+                if size > PACK:  # words are encoded many at a time: every merge is then looked at once
+                    yield done()
+                    held, size = [], 0
+        if held:
+            yield done()
+
+    return lists.select("pack", "bucket", "data").repartition("bucket").mapInArrow(run, "pack bigint, bucket int, data binary")
+
+
+def decode(table: MergeTable, packed: bytes | None) -> bytes:
+    """The bytes that ids (little-endian unsigned 32-bit numbers) stand for."""
+    return b"".join(map(table.tokens.__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
+
+
+def encode_texts(
+    docs: DataFrame,
+    ranks: bytes,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    with_decoded: bool = False,
+    pattern: str = SPLIT_PATTERN,
+    buckets: int | None = None,
+) -> DataFrame:
     """``id_col``, ``n_tokens`` and ``token_ids`` (little-endian unsigned 32-bit numbers) of every whole text.
 
-    Null and empty texts have no tokens. Strings that look like special tokens are ordinary text.
+    Null and empty texts have no tokens. Strings that look like special tokens are ordinary text. Repeated rows are
+    returned as they come. With ``with_decoded``, a column ``decoded`` holds the bytes that the ids stand for.
+    A task holds the distinct words of one of the ``buckets``, which by default are as many as shuffle partitions.
     """
+    spark = docs.sparkSession
+    ship_package(spark)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    packs = saved(_packed_texts(docs, pattern, buckets), "text-packs")
+    lists = _encoded_lists(packs.where("bucket >= 0"), ranks)
+    rows = packs.where("bucket = -1").unionByName(lists, allowMissingColumns=True)
 
-    def run(texts: list[str]) -> list[pa.Array]:
-        ids = encode(_table(ranks), texts)
-        packed = pa.array([row.astype("<u4").tobytes() for row in ids], pa.binary())
-        return [pa.array([len(row) for row in ids], pa.int64()), packed]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def done() -> pa.RecordBatch:
+            ids = np.concatenate([part[0] for part in found] or [np.empty(0, "<u4")])
+            lengths = np.concatenate([part[1] for part in found] or [np.empty(0, np.int64)]).astype(np.int64)
+            starts = np.cumsum(lengths) - lengths
+            counts, words = numbers[: len(owners)], numbers[len(owners) :]
+            tokens = []
+            for last, count in zip(np.cumsum(counts, dtype=np.int64).tolist(), counts.tolist(), strict=True):
+                of_text = words[last - count : last]
+                tokens.append(ids[_pieces(starts[of_text], lengths[of_text])].tobytes())
+            columns = [owners, pa.array([len(row) // 4 for row in tokens], pa.int64()), pa.array(tokens, pa.binary())]
+            if with_decoded:
+                columns.append(pa.array([decode(_table(ranks), row) for row in tokens], pa.binary()))
+            return pa.RecordBatch.from_arrays(columns, names=[field.name for field in schema])
+
+        owners = None
+        for batch in batches:
+            for row, bucket in enumerate(batch.column(1).to_pylist()):
+                values, data = _restored(batch.column(2)[row].as_py())
+                if bucket == -1:  # the first row of a pack; its lists of words follow in their order
+                    if owners is not None:
+                        yield done()
+                    owners, numbers, found = batch.column(3)[row].values, values, []
+                else:
+                    found.append((np.frombuffer(data, "<u4"), values))
+        if owners is not None:
+            yield done()
 
-    return map_texts(docs, id_col, text_col, "n_tokens bigint, token_ids binary", run)
+    kinds = {id_col: docs.schema[0].dataType, "n_tokens": LongType(), "token_ids": BinaryType()}
+    schema = StructType([StructField(name, kind) for name, kind in kinds.items()])
+    if with_decoded:
+        schema = schema.add("decoded", BinaryType())
+    return rows.repartition("pack").sortWithinPartitions("pack", "bucket").mapInArrow(run, schema)
 
 
 def decode_tokens(encoded: DataFrame, ranks: bytes, ids_col: str = "token_ids") -> DataFrame:
     """``encoded`` with a column ``decoded``: the bytes that the ids in ``ids_col`` stand for. Null ids give none."""
+    ship_package(encoded.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _table(ranks).tokens
         for batch in batches:
             packed = batch.column(batch.schema.get_field_index(ids_col)).to_pylist()
-            decoded = [b"".join([tokens[i] for i in np.frombuffer(row or b"", "<u4").tolist()]) for row in packed]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], names=names)
+            decoded = pa.array([decode(_table(ranks), row) for row in packed], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=names)
 
     kept = encoded.drop("decoded")
     names = [*kept.columns, "decoded"]
-    kinds = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in kept.schema)
-    return kept.mapInArrow(run, f"{kinds}, decoded binary")
+    return kept.mapInArrow(run, StructType([*kept.schema, StructField("decoded", BinaryType())]))

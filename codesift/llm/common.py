@@ -6,11 +6,14 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codesift.session import run_folder, ship_package
 
+#: Bytes of text that a task turns into Python strings at a time.
+SLICE = 1 << 22
 #: Characters that numpy code handles at a time; keeps its arrays in the processor's cache.
 GROUP_CHARS = 1 << 18
 
@@ -22,10 +25,22 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE) -> Iterator[tuple[pa.Array, list[str]]]:
+    """The first column and the texts in the second, of rows with up to ``size`` bytes of text, or of one row."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        first = 0
+        while first < batch.num_rows:
+            held = ends[first - 1] if first else 0
+            count = max(int(np.searchsorted(ends, held + size, side="right")) - first, 1)
+            yield batch.column(0).slice(first, count), [text or "" for text in batch.column(1).slice(first, count).to_pylist()]
+            first += count
+
+
 def map_texts(
     docs: DataFrame, id_col: str, text_col: str, columns: str, work: Callable[[list[str]], Sequence[pa.Array]]
 ) -> DataFrame:
-    """One row per document: its id and the ``columns`` that ``work`` returns for a batch of texts.
+    """One row per document: its id and the ``columns`` that ``work`` returns for some texts at a time.
 
     Only the two named columns are read; a null text counts as an empty one.
     """
@@ -34,10 +49,8 @@ def map_texts(
     kind = rows.schema[0].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            out = [batch.column(0), *work(texts)]
-            yield pa.RecordBatch.from_arrays(out, names=names)
+        for ids, texts in text_slices(batches):
+            yield pa.RecordBatch.from_arrays([ids, *work(texts)], names=names)
 
     names = [id_col, *(part.split()[0] for part in columns.split(", "))]
     return rows.mapInArrow(run, f"`{id_col}` {kind}, {columns}")

@@ -105,8 +105,7 @@ def token_digests(spark: SparkSession, root: str, tokenizers: str | None = None)
     ``tokenizers`` is a folder that the driver can read; without it, the environment's ``TOKENIZER_DIR``.
     """
     ranks = bpe.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    decoded = bpe.decode_tokens(bpe.encode_texts(_table(spark, root, "documents"), ranks), ranks)
-    return decoded.select(
+    return bpe.encode_texts(_table(spark, root, "documents"), ranks, with_decoded=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
