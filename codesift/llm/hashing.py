@@ -35,19 +35,32 @@ def mix(value: np.ndarray) -> np.ndarray:
 
 
 class PrefixHashes:
-    """Hashes of all prefixes of ``data``, from which the hash of any stretch follows in constant time."""
+    """Hashes of all prefixes of ``data``, from which the hash of any stretch follows in constant time.
+
+    ``data`` holds bytes, or the hashes of longer units such as words.
+    """
 
     def __init__(self, data: np.ndarray) -> None:
         size = 1 << max(len(data) - 1, 1 << 19).bit_length()
         up, self._down = _powers(size)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE[data] * up[: len(data)], out=self._sums[1:])
+        np.cumsum((_BYTE[data] if data.dtype == np.uint8 else data) * up[: len(data)], out=self._sums[1:])
 
     def of(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         """The hash of ``data[start:stop]`` for each pair; equal stretches have equal hashes."""
         return mix((self._sums[stop] - self._sums[start]) * self._down[start])
 
 
+def word_hashes(texts: Sequence[str]) -> list[np.ndarray]:
+    """One hash for each word of each text, upper and lower case apart. Equal words have equal hashes."""
+    data = np.frombuffer(b"".join(text.encode() + b" " for text in texts), np.uint8)
+    blank = np.concatenate([[True], _BLANK[data]])
+    begins = np.flatnonzero(blank[:-1] & ~blank[1:])
+    words = PrefixHashes(data).of(begins, np.flatnonzero(~blank[:-1] & blank[1:]))
+    ends = np.cumsum([len(text.encode()) + 1 for text in texts])
+    return np.split(words, np.searchsorted(begins, ends)[:-1])
+
+
 def shingles(texts: Sequence[str], size: int = 5, group: int = 1 << 19) -> Iterator[np.ndarray]:
     """The sorted distinct hashes of the ``size``-word shingles of each text.
 

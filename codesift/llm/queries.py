@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from codesift.llm import bpe, chat, licenses
+from codesift.llm import bpe, chat, licenses, middle
 from codesift.llm.common import fold
 from codesift.llm.decontaminate import find_leaks
 from codesift.llm.language import identify_language, train_language
+from codesift.llm.loops import collapse_runs
 from codesift.llm.near_duplicates import near_duplicates
+from codesift.llm.packing import pack_documents
 from codesift.llm.quality import score_quality, train_quality
 from codesift.llm.repeats import remove_repeats
 from codesift.llm.search import quantised, top_k
@@ -20,6 +26,9 @@ from codesift.llm.toxicity import score_toxicity, train_toxicity
 #: The rank file in the folder of tokenizers that encodes text in many languages.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+#: The tokenizer file in that folder whose tokens never span white space.
+WORD_FILE = "word_bpe_49k.json"
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -134,3 +143,64 @@ def unique_text(spark: SparkSession, root: str) -> DataFrame:
 def leaked_benchmarks(spark: SparkSession, root: str) -> DataFrame:
     """Which documents hold which benchmark items, and where?"""
     return find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def middle_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Rearrange documents for fill-in-the-middle training, and rebuild them from what came out.
+
+    ``output_sha256`` covers the training text, ``restored_sha256`` the document rebuilt from it.
+    """
+    made = middle.training_texts(_table(spark, root, "documents"))
+
+    def digest(frames: list[bytes]) -> str:
+        whole = hashlib.sha256()
+        for part in middle.stream(frames):
+            whole.update(part)
+        return whole.hexdigest()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = []
+            for row, form in enumerate(batch.column(2).to_pylist()):
+                output = batch.column(5)[row].as_py()
+                pairs.append((digest(output), digest(middle.restored_frames(output, form))))
+            columns = [pa.array([pair[i] for pair in pairs], pa.string()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], *columns], names=schema.names)
+
+    kept = made.drop("output").schema.fields
+    schema = StructType([*kept, StructField("output_sha256", StringType()), StructField("restored_sha256", StringType())])
+    return made.mapInArrow(run, schema).withColumnRenamed("n_units", "n")
+
+
+def loop_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document, its longest one, and what is left when each run keeps one period.
+
+    ``exponent_milli`` says how often the longest run repeats, in thousandths. ``runs_sha256`` covers a line
+    ``start,length,period`` for each run, ``collapsed_sha256`` the words that stay, with single spaces between them.
+    """
+    found = collapse_runs(docs)
+    line = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run["length"].alias("length"), (-run["start"]).alias("start"), (-run["period"]).alias("period"))))
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), F.array_join(line, "").alias("lines"), "collapsed")
+    length, start, period = F.col("longest.length"), -F.col("longest.start"), -F.col("longest.period")
+    return found.select(
+        "doc_id",
+        "n_runs",
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Pack all documents into training sequences of 2,048 tokens, and say where each piece went.
+
+    ``tokenizers`` is a folder that the driver can read; without it, the environment's ``TOKENIZER_DIR``.
+    """
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], WORD_FILE), encoding="utf-8") as file:
+        packed = pack_documents(_table(spark, root, "documents"), file.read())
+    columns = ["doc_tokens", "sequence_id", "offset"]
+    return packed.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), *columns)
