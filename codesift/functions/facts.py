@@ -45,6 +45,8 @@ FACT_FIELDS = [
         T.StructField("kind", T.StringType()),
         T.StructField("name", T.StringType()),
         T.StructField("lineno", T.LongType()),
+        T.StructField("last_line", T.LongType()),
+        T.StructField("documented", T.BooleanType()),
         T.StructField("decisions", T.LongType()),
         T.StructField("methods", T.LongType()),
         T.StructField("method_decisions", T.LongType()),

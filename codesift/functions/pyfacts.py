@@ -66,8 +66,12 @@ def parse(code: str):
         return ast.parse(code), None, None
     except SyntaxError as exc:  # IndentationError and TabError are subclasses
         return None, type(exc).__name__, exc.lineno
-    except (RecursionError, MemoryError):  # the parser reports either when its nesting limit is passed
+    except RecursionError:
         return None, "RecursionError", None
+    except MemoryError as exc:
+        if "stack overflowed" in str(exc):  # the parser's nesting limit, not a shortage
+            return None, "RecursionError", None
+        raise
     except (ValueError, TypeError) as exc:
         return None, type(exc).__name__, None
 
@@ -271,9 +275,9 @@ class _TreeFacts:
             is_class = isinstance(node, ast.ClassDef)
             body_owner = -2  # nested definitions are neither listed nor added to their parent
             if self.scopes[sid]["kind"] == "module" and owner == -1:
-                body_owner = self._block(-1, "class" if is_class else "function", node.name, line)
+                body_owner = self._block(-1, "class" if is_class else "function", node.name, node)
             elif not is_class and class_block is not None and owner == class_block[0]:
-                body_owner = self._block(class_block[0], "method", class_block[1] + "." + node.name, line)
+                body_owner = self._block(class_block[0], "method", class_block[1] + "." + node.name, node)
             if isinstance(node, ast.FunctionDef):
                 f["functions"].append({"n_args": len(node.args.args), "has_doc": ast.get_docstring(node, clean=False) is not None})
             outer = self._new_scope("annotation", sid) if getattr(node, "type_params", None) else sid
@@ -432,10 +436,11 @@ class _TreeFacts:
                 out.append(after_type)
         return out + after
 
-    def _block(self, parent: int, kind: str, name: str, line: int) -> int:
+    def _block(self, parent: int, kind: str, name: str, node: ast.AST) -> int:
         number = len(self.f["blocks"])
-        self.f["blocks"].append({"block": number, "parent": parent, "kind": kind, "name": name, "lineno": line,
-                                 "decisions": 0, "methods": 0, "method_decisions": 0})
+        self.f["blocks"].append({"block": number, "parent": parent, "kind": kind, "name": name, "lineno": node.lineno,
+                                 "last_line": node.end_lineno,
+                                 "documented": ast.get_docstring(node, clean=False) is not None, "decisions": 0, "methods": 0, "method_decisions": 0})
         return number
 
     def _expression(self, root: ast.AST) -> int:

@@ -180,3 +180,30 @@ def lint_by_rule(findings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("findings"), F.count_distinct("file_id").alias("files"))
         .orderBy(F.col("findings").desc(), F.col("rule"))
     )
+
+
+def counts_within(findings: DataFrame, spans: DataFrame) -> DataFrame:
+    """``file_id, span, lint_errors, lint_warnings``: findings from the ``first`` to the ``last`` line of each span.
+
+    Spans may nest. Findings and both ends of the spans are put in the order of their lines; running totals at the
+    two ends give the count of a span, so no span is paired with a finding.
+    """
+    def is_of(severity: str):
+        return (F.col("severity") == severity).cast("int")
+
+    marks = findings.select(
+        "file_id", "line", F.lit(1).alias("at"), is_of("error").alias("errors"), is_of("warning").alias("warnings"),
+        F.lit(None).cast(spans.schema["span"].dataType).alias("span"), F.lit(0).alias("sign"),
+    )
+    for line, at, sign in (("first", 0, -1), ("last", 2, 1)):
+        none = F.lit(0)
+        marks = marks.unionByName(spans.select(
+            "file_id", F.col(line).alias("line"), F.lit(at).alias("at"), none.alias("errors"),
+            none.alias("warnings"), "span", F.lit(sign).alias("sign"),
+        ))
+    so_far = Window.partitionBy("file_id").orderBy("line", "at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = marks.select("file_id", "span", "sign", *[F.sum(name).over(so_far).alias(name) for name in ("errors", "warnings")])
+    return totals.where(F.col("span").isNotNull()).groupBy("file_id", "span").agg(
+        F.sum(F.col("sign") * F.col("errors")).alias("lint_errors"),
+        F.sum(F.col("sign") * F.col("warnings")).alias("lint_warnings"),
+    )

@@ -62,7 +62,7 @@ def line_metrics(facts: DataFrame) -> DataFrame:
 
 
 # complexity -----------------------------------------------------------------------------------------------
-def _block_scores() -> Column:
+def block_scores() -> Column:
     """Array of blocks with their complexity.
 
     Functions and methods score 1 + their own decisions. A class with ``m`` methods scores
@@ -79,7 +79,7 @@ def _block_scores() -> Column:
 
 def block_complexity(facts: DataFrame) -> DataFrame:
     """One row per function, class and method of a parseable file with its cyclomatic complexity."""
-    return facts.where("ok").select("file_id", F.explode(_block_scores()).alias("b")).select(
+    return facts.where("ok").select("file_id", F.explode(block_scores()).alias("b")).select(
         "file_id", F.col("b.name").alias("name"), F.col("b.kind").alias("kind"),
         F.col("b.lineno").alias("lineno"), F.col("b.complexity").alias("complexity"),
     )
@@ -90,14 +90,14 @@ def total_complexity() -> Column:
 
 
 def avg_cc() -> Column:
-    scores = F.transform(_block_scores(), lambda b: b["complexity"])
+    scores = F.transform(block_scores(), lambda b: b["complexity"])
     n = F.size(scores)
     mean = _sum(scores, lambda x: x) / n
     return F.when(n > 0, round_half_even(mean, 2)).otherwise(F.lit(1.0))
 
 
 def max_cc() -> Column:
-    scores = F.transform(_block_scores(), lambda b: b["complexity"])
+    scores = F.transform(block_scores(), lambda b: b["complexity"])
     return F.coalesce(F.array_max(scores), F.lit(1)).cast("bigint")
 
 
@@ -122,8 +122,9 @@ def halstead_counts() -> dict[str, Column]:
     n1 = F.size(_operators()).cast("bigint")
     n2 = F.size(_operands()).cast("bigint")
     h1 = F.size(F.array_distinct(F.transform(_operators(), lambda x: x["key"]))).cast("bigint")
+    # One string for each operand: Spark compares structs pair by pair, strings by their hash.
     h2 = F.size(F.array_distinct(
-        F.transform(_operands(), lambda x: F.struct(x["ctx"], x["key"]))
+        F.transform(_operands(), lambda x: F.concat_ws(" ", x["ctx"].cast("string"), x["key"]))
     )).cast("bigint")
     return {"n1": n1, "n2": n2, "h1": h1, "h2": h2}
 

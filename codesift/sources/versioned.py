@@ -50,6 +50,12 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(f"{root}/v={done[-1]}")
 
 
+def read_all(spark: SparkSession, root: str) -> DataFrame | None:
+    """All complete versions together, for tables whose every version only adds rows; None when there is none."""
+    done = versions(spark, root)
+    return spark.read.parquet(*[f"{root}/v={number}" for number in done]) if done else None
+
+
 def write_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version under ``root`` and return its path."""
     spark = df.sparkSession

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from codesift.functions import pyfacts
 from codesift.functions.pyfacts import extract, split_lines
 
 
@@ -127,3 +128,14 @@ def test_memory_shortage_is_not_a_parse_failure(monkeypatch):
     monkeypatch.setattr(ast, "walk", exhausted)
     with pytest.raises(MemoryError):
         extract("x = 1\n")
+
+
+def test_only_the_nesting_limit_counts_as_a_bad_file(monkeypatch):
+    assert pyfacts.parse("-" * 100_000 + "1") == (None, "RecursionError", None)
+
+    def no_memory(code):
+        raise MemoryError
+
+    monkeypatch.setattr(pyfacts.ast, "parse", no_memory)
+    with pytest.raises(MemoryError):
+        pyfacts.extract("x = 1")
