@@ -6,7 +6,7 @@ aggregation and the rest works on at most ``classes²`` rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -90,3 +90,19 @@ def model_leaderboard(results: DataFrame) -> DataFrame:
     w = Window.orderBy(F.col("weighted_f1").desc())
     ranked = results.withColumn("rank", F.rank().over(w).cast("int"))
     return ranked.select("model", "accuracy", "weighted_f1", "rank", (F.col("rank") == 1).alias("is_best"))
+
+
+def report_by_model(matrices: DataFrame) -> DataFrame:
+    """One row per model and label from confusion counts ``model, actual, predicted, n`` over all pairs of labels."""
+    pairs = matrices.select("model", "actual", "predicted", "n", F.explode(F.array_distinct(F.array("actual", "predicted"))).alias("label"))
+
+    def total(rows: Column) -> Column:
+        return F.sum(F.when(rows, F.col("n")).otherwise(0)).cast("bigint")
+
+    is_actual, is_predicted = F.col("actual") == F.col("label"), F.col("predicted") == F.col("label")
+    counts = pairs.groupBy("model", "label").agg(
+        total(is_actual).alias("support"), total(is_predicted).alias("predicted"), total(is_actual & is_predicted).alias("correct")
+    )
+    share = {name: F.coalesce(F.try_divide(F.col("correct"), F.col(of)), F.lit(0.0)) for name, of in (("precision", "predicted"), ("recall", "support"))}
+    both = F.col("precision") + F.col("recall")
+    return counts.withColumns(share).withColumn("f1", F.when(both > 0, 2 * F.col("precision") * F.col("recall") / both).otherwise(0.0))

@@ -99,9 +99,37 @@ def fit(estimator, train: DataFrame) -> PipelineModel:
     return Pipeline(stages=[estimator]).fit(train)
 
 
-def log_loss_accuracy(model, rows: DataFrame) -> tuple[float, float]:
-    """Mean log-loss of the true class and accuracy, in one aggregation."""
-    out = model.transform(rows).select("y", "prediction", vector_to_array("probability").alias("p"))
+def fit_network(
+    train: DataFrame, n_features: int, n_classes: int, hidden: list[int], max_epochs: int = 100, patience: int = 10
+) -> tuple[PipelineModel, list[tuple[int, float, float, float, float]]]:
+    """A network with the weights of its best epoch, and loss and accuracy of each epoch on both parts of ``train``.
+
+    A fifth of the rows is held out. Each epoch is one step of the optimiser from the weights before; training stops
+    after ``patience`` epochs without a lower loss on the rows held out (on the others, if there are none).
+    """
+    held = PP.stratified_split(train.select("file_id", "y"), seed=PP.SEED + 1)
+    held = held.select("file_id", (F.col("split") == "test").alias("held"))
+    rows = train.select("file_id", "y", "features").join(held, "file_id").checkpoint(eager=True)
+    fitted = rows.where("not held")
+    weights, history, best = None, [], (float("inf"), None, 0)
+    for epoch in range(1, max_epochs + 1):
+        model = neural_network(n_features, n_classes, hidden, max_iter=1, initial_weights=weights).fit(fitted)
+        weights = model.weights
+        measured = log_loss_accuracy(model, rows, "held")
+        loss, accuracy = measured.get(False, (float("nan"), float("nan")))
+        val_loss, val_accuracy = measured.get(True, (loss, accuracy))
+        history.append((epoch, loss, accuracy, val_loss, val_accuracy))
+        if val_loss < best[0] or best[1] is None:
+            best = (val_loss, model, epoch)
+        elif epoch - best[2] >= patience:
+            break
+    return PipelineModel(stages=[best[1]]), history
+
+
+def log_loss_accuracy(model, rows: DataFrame, part: str) -> dict[bool, tuple[float, float]]:
+    """Mean log-loss of the true class and accuracy for each value of ``part``, in one aggregation."""
+    out = model.transform(rows).select(part, "y", "prediction", vector_to_array("probability").alias("p"))
     p_true = F.greatest(F.element_at("p", F.col("y").cast("int") + 1), F.lit(1e-15))
-    r = out.agg(F.avg(-F.log(p_true)).alias("loss"), F.avg((F.col("y") == F.col("prediction")).cast("double")).alias("acc")).collect()[0]
-    return float(r.loss), float(r.acc)
+    right = (F.col("y") == F.col("prediction")).cast("double")
+    found = out.groupBy(part).agg(F.avg(-F.log(p_true)).alias("loss"), F.avg(right).alias("accuracy")).collect()
+    return {row[part]: (row.loss, row.accuracy) for row in found}

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Callable
+from functools import reduce
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
@@ -16,17 +17,21 @@ from pyspark.sql import functions as F
 
 from codesift.functions.facts import with_facts
 from codesift.operators import evaluate as EV
-from codesift.operators import lint as L
+from codesift.operators import metrics as M
 from codesift.operators import models as MD
 from codesift.operators import prep as PP
-from codesift.operators import syntax as S
-from codesift.operators import text as TX
+from codesift.operators import scoring as SC
+from codesift.operators import submissions as SUB
 from codesift.plans import corpus as P
 from codesift.plans import features as FB
+from codesift.plans import published
 from codesift.session import run_folder
-from codesift.sources import state_io
+from codesift.sources import versioned
+from codesift.sources.tables import read_table
 
-MODEL_NAMES = ["random_forest", "gradient_boosting", "neural_dense", "neural_sequence"]
+#: Layers of each network between the features and the classes.
+NETWORKS = {"dense_network": [128, 64], "sequence_network": [64, 32]}
+MODEL_NAMES = ["random_forest", "gradient_boosting", *NETWORKS]
 
 
 class Training:
@@ -58,21 +63,14 @@ class Training:
             self.rows.withColumnRenamed("features", "all_features")).drop("all_features")
         return other
 
-    def estimator(self, name: str):
-        n = len(self.names)
-        k = max(int(self.n_classes), 2)
-        if name == "random_forest":
-            return MD.random_forest()
-        if name == "gradient_boosting":
-            return MD.gradient_boosting()
-        if name == "neural_dense":
-            return MD.neural_network(n, k, [128, 64])
-        if name == "neural_sequence":
-            return MD.neural_network(n, k, [64, 32])
-        raise ValueError(name)
+    def network(self, name: str, max_epochs: int = 100, patience: int = 10):
+        """A network with the weights of its best epoch, and its history."""
+        return MD.fit_network(self.train, len(self.names), max(int(self.n_classes), 2), NETWORKS[name], max_epochs, patience)
 
     def fit(self, name: str):
-        return MD.fit(self.estimator(name), self.train)
+        if name in NETWORKS:
+            return self.network(name)[0]
+        return MD.fit({"random_forest": MD.random_forest, "gradient_boosting": MD.gradient_boosting}[name](), self.train)
 
     def evaluate(self, name: str, model) -> tuple[float, float]:
         r = EV.accuracy_f1(MD.predictions(model, self.test)).collect()[0]
@@ -97,35 +95,13 @@ def gradient_boosting(spark: SparkSession, root: str) -> DataFrame:
 
 def neural_classifier(spark: SparkSession, root: str) -> DataFrame:
     t = Training(spark, root)
-    return MD.predictions(t.fit("neural_dense"), t.test)
+    return MD.predictions(t.fit("dense_network"), t.test)
 
 
 def training_history(spark: SparkSession, root: str, max_epochs: int = 100, patience: int = 10) -> DataFrame:
-    """Epoch-by-epoch network training on 80% of the train rows, validated on the other 20%.
-
-    Each epoch is one optimiser pass warm-started from the previous weights; training stops after
-    ``patience`` epochs without a lower validation loss, and the best epoch's network is saved.
-    """
-    t = Training(spark, root)
-    holdout = PP.stratified_split(t.train.select("file_id", "y"), seed=PP.SEED + 1).checkpoint(eager=True)
-    fit_rows = t.train.join(holdout.where(F.col("split") == "train").select("file_id"), "file_id", "left_semi")
-    val_rows = t.train.join(holdout.where(F.col("split") == "test").select("file_id"), "file_id", "left_semi")
-    n, k = len(t.names), max(int(t.n_classes), 2)
-    weights = None
-    best = (float("inf"), None, 0)
-    history = []
-    for epoch in range(1, max_epochs + 1):
-        model = MD.neural_network(n, k, [128, 64], max_iter=1, initial_weights=weights).fit(fit_rows)
-        weights = model.weights
-        loss, acc = MD.log_loss_accuracy(model, fit_rows)
-        val_loss, val_acc = MD.log_loss_accuracy(model, val_rows)
-        history.append((epoch, loss, acc, val_loss, val_acc))
-        if val_loss < best[0]:
-            best = (val_loss, model, epoch)
-        elif epoch - best[2] >= patience:
-            break
-    if best[1] is not None:
-        best[1].write().overwrite().save(f"{run_folder(spark, 'network')}/model")
+    """Loss and accuracy of each epoch of a network, which is saved with the weights of its best one."""
+    model, history = Training(spark, root).network("dense_network", max_epochs, patience)
+    model.write().overwrite().save(f"{run_folder(spark, 'network')}/model")
     return spark.createDataFrame(
         history, "epoch int, loss double, accuracy double, val_loss double, val_accuracy double"
     )
@@ -142,8 +118,6 @@ def _rule_predictions(spark: SparkSession, root: str) -> DataFrame:
     from codesift.plans import jobs
 
     verdicts = jobs._verdicts(spark, root).where("ok")
-    from codesift.operators import scoring as SC
-
     codes = {name: i for i, name in enumerate(SC.LABELS)}
     mapping = F.create_map(*[x for k, v in codes.items() for x in (F.lit(k), F.lit(v))])
     label = SC.quality_label(F.col("mi_score"), F.col("avg_cc"))
@@ -186,46 +160,47 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return EV.model_leaderboard(results)
 
 
-def _save_model(spark: SparkSession, t: Training, name: str, model, acc: float, f1: float, out: str) -> DataFrame:
-    model.write().overwrite().save(f"{out}/model")
-    labels = [r.label for r in t.fb.label_map.orderBy("y").collect()]
-    meta = spark.createDataFrame(
-        [(name, f1, acc, len(t.names), len(labels), labels)],
-        "model_name string, f1 double, accuracy double, n_features int, n_classes int, labels array<string>",
-    )
-    meta.coalesce(1).write.mode("overwrite").parquet(f"{out}/metadata")
-    return meta
-
-
 def train_and_select_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train the four classifiers, evaluate them on the test rows, save the best with its metadata."""
+    """Train the four classifiers, evaluate them on the test rows, and publish the best for later jobs."""
     t = Training(spark, root)
     results, models = _scores(spark, t)
     board = EV.model_leaderboard(results).collect()
     best = [r for r in board if r.is_best][0]
-    _save_model(spark, t, best.model, models[best.model], best.accuracy, best.weighted_f1, run_folder(spark, "model"))
+    published.publish(spark, root, t, best.model, models[best.model], best.accuracy, best.weighted_f1)
     return spark.createDataFrame(
         [(r.model, r.accuracy, r.weighted_f1, r.is_best) for r in board],
         "model string, accuracy double, weighted_f1 double, is_best boolean",
     )
 
 
-def model_io(spark: SparkSession, root: str) -> DataFrame:
-    """Save a trained forest and its metadata, load both, and check the loaded model predicts the same."""
-    from pyspark.ml import PipelineModel
+def trained_model_reports(spark: SparkSession, root: str) -> DataFrame:
+    """How well does each trained classifier predict each label? Counted from its written confusion matrix."""
+    t = Training(spark, root)
+    labels = {r.y: r.label for r in t.fb.label_map.collect()}
 
+    def matrix(name: str) -> DataFrame:
+        return EV.confusion_counts(MD.predictions(t.fit(name), t.test), "y", "prediction", sorted(labels)).withColumn("model", F.lit(name))
+
+    name_of = F.create_map(*[F.lit(part) for pair in labels.items() for part in pair]) if labels else F.lit(None)
+    every = reduce(DataFrame.unionByName, side_by_side(spark, matrix, MODEL_NAMES))
+    named = every.select("model", name_of[F.col("actual")].alias("actual"), name_of[F.col("predicted")].alias("predicted"), "n")
+    path = versioned.write_version(named, P.table_root(spark, root, "confusion_matrices"))
+    return EV.report_by_model(spark.read.parquet(path)).select("model", "label", "support", "predicted", "correct", "precision", "recall", "f1")
+
+
+def model_io(spark: SparkSession, root: str) -> DataFrame:
+    """Publish a trained forest and its metadata, load both, and check the loaded model predicts the same."""
     t = Training(spark, root)
     model = t.fit("random_forest")
     acc, f1 = t.evaluate("random_forest", model)
-    out = run_folder(spark, "model")
-    _save_model(spark, t, "random_forest", model, acc, f1, out)
-    loaded = PipelineModel.load(f"{out}/model")
+    published.publish(spark, root, t, "random_forest", model, acc, f1)
+    loaded = published.load(spark, root)
     before = MD.predictions(model, t.test).select("file_id", F.col("prediction").alias("a"))
-    after = MD.predictions(loaded, t.test).select("file_id", F.col("prediction").alias("b"))
+    after = MD.predictions(loaded.model, t.test).select("file_id", F.col("prediction").alias("b"))
     differing = before.join(after, "file_id").where(F.col("a") != F.col("b")).count()
     if differing:
         raise RuntimeError(f"loaded model disagrees on {differing} rows")
-    return spark.read.parquet(f"{out}/metadata")
+    return loaded.metadata
 
 
 def leakage_free_training(spark: SparkSession, root: str) -> DataFrame:
@@ -242,34 +217,28 @@ def leakage_free_training(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_new_files(spark: SparkSession, root: str) -> DataFrame:
-    """Featurise every parseable deduplicated file with the saved vocabulary and scaler; apply the saved model."""
-    from pyspark.ml import PipelineModel
+    """The label that the published classifier gives every parseable deduplicated file. Trains one if there is none."""
+    state = published.load(spark, root)
+    if state is None:
+        t = Training(spark, root)
+        model = t.fit("random_forest")
+        published.publish(spark, root, t, "random_forest", model, *t.evaluate("random_forest", model))
+        state = published.load(spark, root)
+    return state.predict(P.corpus_facts(spark, root, keep=["file_id", "code"]))
 
-    t = Training(spark, root)
-    model = t.fit("random_forest")
-    out = run_folder(spark, "scoring_state")
-    model.write().overwrite().save(f"{out}/model")
-    state_io.write_state(t.fb.vocabulary, out, "vocabulary")
-    state_io.write_state(t.fb.label_map, out, "label_map")
-    state_io.write_state(state_io.scaler_table(spark, PP.feature_names(t.fb.vocab_terms), t.scaler), out, "scaler")
-
-    vocab = state_io.read_state(spark, out, "vocabulary", state_io.VOCABULARY_SCHEMA)
-    label_map = state_io.read_state(spark, out, "label_map", state_io.LABEL_MAP_SCHEMA)
-    scaler = [(r.mean, r.scale) for r in state_io.read_state(spark, out, "scaler", state_io.SCALER_SCHEMA).orderBy("position").collect()]
-    saved = PipelineModel.load(f"{out}/model")
-
-    facts = P.corpus_facts(spark, root, keep=["file_id", "code"])
-    parsed = facts.where("ok")
-    from codesift.operators import metrics as M
-
-    base = parsed.select("file_id", "code", *M.metric_columns(), *S.ast_feature_columns())
-    lint = L.lint_counts(facts)
-    weights = TX.tfidf_weights(TX.term_counts(TX.normalize_code(parsed.select("file_id", "code"))), vocab)
-    dense = TX.dense_tfidf(weights, vocab, parsed)
-    features = base.join(lint, "file_id", "left").join(dense, "file_id", "left").select(
-        "file_id", *PP.NUMERIC_FEATURES, "tfidf"
+
+def classify_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """What does the published classifier say of each submitted snippet, and what the label's own rule?
+
+    Nothing is fitted here if an earlier training run published its model and feature state; without one, the
+    classifiers are trained first.
+    """
+    if published.load(spark, root) is None:
+        train_and_select_model(spark, root)
+    snippets = SUB.drop_blank(read_table(spark, root, "submissions")).withColumnRenamed("submission_id", "file_id")
+    facts = with_facts(snippets, keep=["file_id", "code"]).checkpoint(eager=True)
+    predicted = published.load(spark, root).predict(facts)
+    rule = F.when(F.col("ok"), SC.quality_label(M.mi_score(), M.avg_cc()))
+    return facts.select("file_id", F.col("ok").alias("parses"), rule.alias("quality_label")).join(predicted, "file_id", "left").select(
+        F.col("file_id").alias("submission_id"), "parses", "quality_label", F.col("label").alias("predicted_label")
     )
-    scaled = PP.apply_scaler(features, scaler)
-    vec = MD.with_vector(scaled).withColumn("y", F.lit(0))
-    pred = MD.predictions(saved, vec)
-    return MD.argmax_label(pred, label_map).select("file_id", "label")

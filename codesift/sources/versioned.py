@@ -56,11 +56,26 @@ def read_all(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(*[f"{root}/v={number}" for number in done]) if done else None
 
 
+def next_version(spark: SparkSession, root: str) -> str:
+    """The folder of the next version, which readers ignore until it is ``complete``."""
+    existing = _all_versions(spark, root)
+    return f"{root}/v={(existing[-1] + 1) if existing else 1}"
+
+
+def complete(spark: SparkSession, path: str) -> None:
+    """Show readers a version that holds several tables or models; it replaces the one before as a whole."""
+    fs, folder, jvm = _fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"), True).close()
+
+
+def latest_path(spark: SparkSession, root: str) -> str | None:
+    """The folder of the newest complete version, or None when there is none."""
+    done = versions(spark, root)
+    return f"{root}/v={done[-1]}" if done else None
+
+
 def write_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version under ``root`` and return its path."""
-    spark = df.sparkSession
-    existing = _all_versions(spark, root)
-    nxt = (existing[-1] + 1) if existing else 1
-    path = f"{root}/v={nxt}"
+    path = next_version(df.sparkSession, root)
     df.write.mode("errorifexists").parquet(path)
     return path
