@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from codesift.llm.common import distinct, saved, text_slices
+from codesift.llm.common import distinct, text_slices
 from codesift.session import ship_package
 
 #: How the rank files expect a text to be split into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-PACK = 1 << 23  # bytes of the texts that share one list of words
+PACK = 1 << 24  # bytes of the texts that share one list of words
 
 _NONE = np.iinfo(np.int32).max
 
@@ -150,15 +150,23 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def _squeezed(values: np.ndarray, data: bytes = b"") -> bytes:
-    """Whole numbers, and bytes that follow them, in compressed form."""
-    return zstandard.ZstdCompressor(1).compress(len(values).to_bytes(8, "little") + values.astype("<u4").tobytes() + data)
+def _squeezed(*arrays: np.ndarray, data: bytes = b"") -> bytes:
+    """Whole numbers, and bytes that follow them, in compressed form. Bytes of equal weight stand together."""
+    parts = [len(arrays).to_bytes(8, "little")]
+    for values in arrays:
+        parts += [len(values).to_bytes(8, "little"), np.ascontiguousarray(values, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes()]
+    return zstandard.ZstdCompressor(1).compress(b"".join([*parts, data]))
 
 
-def _restored(packed: bytes) -> tuple[np.ndarray, bytes]:
+def _restored(packed: bytes) -> tuple[list[np.ndarray], bytes]:
     raw = zstandard.ZstdDecompressor().decompress(packed)
-    end = 8 + 4 * int.from_bytes(raw[:8], "little")
-    return np.frombuffer(raw[8:end], "<u4"), raw[end:]
+    arrays, at = [], 8
+    for _ in range(int.from_bytes(raw[:8], "little")):
+        size = int.from_bytes(raw[at : at + 8], "little")
+        planes = np.frombuffer(raw, np.uint8, 4 * size, at + 8).reshape(4, size)
+        arrays.append(np.ascontiguousarray(planes.T).view("<u4").ravel())
+        at += 8 + 4 * size
+    return arrays, raw[at:]
 
 
 def _pieces(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -166,26 +174,29 @@ def _pieces(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(int(lengths.sum()))
 
 
-def _pack(texts: Sequence[str], pattern: str, buckets: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, bytes]]]:
-    """The words of each text by number, how many they are, and the list of words of each bucket.
+def _pack(texts: Sequence[str], pattern: str, buckets: int) -> tuple[bytes, list[tuple[int, bytes]]]:
+    """The texts as numbers of words, and the list of words of each bucket.
 
-    Words are numbered in the order of their buckets.
+    Frequent words have small numbers. The first part also tells how many words each text has, and the bucket of each
+    word; the lists keep the order of the numbers.
     """
     split = regex.compile(pattern).findall
     numbers: defaultdict[str, int] = defaultdict()
     numbers.default_factory = numbers.__len__
     spelled = [np.fromiter(map(numbers.__getitem__, split(text)), np.int32) for text in texts]
+    found = np.concatenate(spelled)
+    order = np.argsort(-np.bincount(found, minlength=len(numbers)), kind="stable")
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.arange(len(order))
     words = [word.encode() for word in numbers]
+    words = [words[i] for i in order.tolist()]
     bucket = np.fromiter((zlib.crc32(word) % buckets for word in words), np.int64, len(words))
-    order = np.array(sorted(range(len(words)), key=words.__getitem__), np.int64)
-    order = order[np.argsort(bucket[order], kind="stable")]
-    number = np.empty(len(words), np.int32)
-    number[order] = np.arange(len(words))
     lists = []
+    order = np.argsort(bucket, kind="stable")
     for held in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []:
         named = [words[i] for i in held.tolist()]
-        lists.append((int(bucket[held[0]]), _squeezed(np.array([len(word) for word in named]), b"".join(named))))
-    return number[np.concatenate(spelled)], np.array([len(row) for row in spelled]), lists
+        lists.append((int(bucket[held[0]]), _squeezed(np.array([len(word) for word in named]), data=b"".join(named))))
+    return _squeezed(np.array([len(row) for row in spelled]), bucket, rank[found]), lists
 
 
 class _Dictionary:
@@ -213,8 +224,8 @@ def _packed_texts(docs: DataFrame, pattern: str, buckets: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = TaskContext.get().partitionId() << 32
         for ids, texts in text_slices(batches, PACK):
-            words, counts, lists = _pack(texts, pattern, buckets)
-            rows = [(-1, _squeezed(np.concatenate([counts, words]))), *lists]
+            numbered, lists = _pack(texts, pattern, buckets)
+            rows = [(-1, numbered), *lists]
             owners = pa.ListArray.from_arrays(pa.array([0] + [len(ids)] * len(rows), pa.int32()), ids)
             columns = [pa.array([pack] * len(rows)), pa.array([row[0] for row in rows], pa.int32()), pa.array([row[1] for row in rows]), owners]
             yield pa.RecordBatch.from_arrays(columns, names=["pack", "bucket", "data", "ids"])
@@ -228,8 +239,9 @@ def _schema(docs: DataFrame) -> StructType:
     return StructType([StructField(name, kind) for name, kind in kinds.items()])
 
 
-def _encoded_lists(lists: DataFrame, ranks: bytes) -> DataFrame:
-    """``lists`` with the ids of the words in place of their letters."""
+def _with_encoded_lists(packs: DataFrame, ranks: bytes) -> DataFrame:
+    """``packs`` with the ids of the words in place of their letters."""
+    names = packs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def done() -> pa.RecordBatch:
@@ -238,19 +250,23 @@ def _encoded_lists(lists: DataFrame, ranks: bytes) -> DataFrame:
             data, first = [], 0
             for _, _, words in held:
                 last = first + len(words)
-                of_list = ids[lasts[first] - counts[first] : lasts[last - 1]]
-                data.append(_squeezed(counts[first:last], of_list.astype("<u4").tobytes()))
+                data.append(_squeezed(counts[first:last], ids[lasts[first] - counts[first] : lasts[last - 1]]))
                 first = last
-            packs, buckets, _ = zip(*held, strict=True)
-            return pa.RecordBatch.from_arrays([pa.array(packs), pa.array(buckets, pa.int32()), pa.array(data)], names=["pack", "bucket", "data"])
+            columns = [pa.array([row[0] for row in held]), pa.array([row[1] for row in held], pa.int32()), pa.array(data)]
+            return pa.RecordBatch.from_arrays([*columns, pa.nulls(len(held), kind)], names=names)
 
         dictionary = _Dictionary(_table(ranks))
         held, size = [], 0
         for batch in batches:
-            for pack, bucket, data in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                lengths, letters = _restored(data)
+            kind = batch.schema.field(3).type
+            for row, bucket in enumerate(batch.column(1).to_pylist()):
+                if bucket < 0:  # texts by numbers of words stay as they are
+                    yield batch.slice(row, 1)
+                    continue
+                (lengths,), letters = _restored(batch.column(2)[row].as_py())
                 ends = np.cumsum(lengths, dtype=np.int64).tolist()
-                held.append((pack, bucket, [letters[first:last] for first, last in zip([0, *ends], ends, strict=False)]))
+                words = [letters[first:last] for first, last in zip([0, *ends], ends, strict=False)]
+                held.append((batch.column(0)[row].as_py(), bucket, words))
                 size += len(letters)
                 if size > PACK:  # words are encoded many at a time: every merge is then looked at once
                     yield done()
@@ -258,7 +274,8 @@ def _encoded_lists(lists: DataFrame, ranks: bytes) -> DataFrame:
         if held:
             yield done()
 
-    return lists.select("pack", "bucket", "data").repartition("bucket").mapInArrow(run, "pack bigint, bucket int, data binary")
+    at = F.when(F.col("bucket") < 0, F.col("pack")).otherwise(F.col("bucket"))
+    return packs.repartition(at).mapInArrow(run, packs.schema)
 
 
 def decode(table: MergeTable, packed: bytes | None) -> bytes:
@@ -285,16 +302,17 @@ def encode_texts(
     ship_package(spark)
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    packs = saved(_packed_texts(docs, pattern, buckets), "text-packs")
-    lists = _encoded_lists(packs.where("bucket >= 0"), ranks)
-    rows = packs.where("bucket = -1").unionByName(lists, allowMissingColumns=True)
+    rows = _with_encoded_lists(_packed_texts(docs, pattern, buckets), ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def done() -> pa.RecordBatch:
-            ids = np.concatenate([part[0] for part in found] or [np.empty(0, "<u4")])
-            lengths = np.concatenate([part[1] for part in found] or [np.empty(0, np.int64)]).astype(np.int64)
-            starts = np.cumsum(lengths) - lengths
-            counts, words = numbers[: len(owners)], numbers[len(owners) :]
+            counts, bucket, words = numbers
+            ids = np.concatenate([part[1] for part in found] or [np.empty(0, "<u4")])
+            lengths = np.empty(len(bucket), np.int64)
+            starts = lengths.copy()
+            order = np.argsort(bucket, kind="stable")
+            lengths[order] = np.concatenate([part[0] for part in found] or [lengths])
+            starts[order] = np.cumsum(lengths[order]) - lengths[order]
             tokens = []
             for last, count in zip(np.cumsum(counts, dtype=np.int64).tolist(), counts.tolist(), strict=True):
                 of_text = words[last - count : last]
@@ -307,13 +325,13 @@ def encode_texts(
         owners = None
         for batch in batches:
             for row, bucket in enumerate(batch.column(1).to_pylist()):
-                values, data = _restored(batch.column(2)[row].as_py())
-                if bucket == -1:  # the first row of a pack; its lists of words follow in their order
+                values, _ = _restored(batch.column(2)[row].as_py())
+                if bucket < 0:  # the first row of a pack; its lists of words follow in their order
                     if owners is not None:
                         yield done()
                     owners, numbers, found = batch.column(3)[row].values, values, []
                 else:
-                    found.append((np.frombuffer(data, "<u4"), values))
+                    found.append(values)
         if owners is not None:
             yield done()
 
