@@ -8,7 +8,9 @@ One that fits nowhere is cut. The room of all sequences of a group is as large a
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +24,18 @@ from codesift.llm.common import text_slices
 from codesift.session import ship_package
 
 GROUP = 1 << 21  # tokens that are packed together
-WORDS = 1 << 18  # words whose ids a task remembers
+WORDS = 3 << 19  # words whose ids a task remembers
 EVEN = 4096  # tokens of a document at which attention costs as much as everything else
 
 
+_CLOSING = frozenset(b".,;:!?)")
+
+
 class WordTokens:
-    """Encodes texts by a tokenizer whose tokens never span white space, each word once as long as it is remembered."""
+    """Encodes texts by a tokenizer in lower case whose tokens never span white space or part letters from signs.
+
+    Each word is encoded once as long as it is remembered, and a word with a closing sign by its two parts.
+    """
 
     def __init__(self, tokenizer: str, end: int | None = None) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the cores already
@@ -37,13 +45,29 @@ class WordTokens:
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers, and the id that ends a document."""
         words = text.encode().split()  # at ASCII white space only
-        fresh = [word for word in set(words) if word not in self.known]
+        fresh = set(words).difference(self.known)
         if len(self.known) + len(fresh) > WORDS:
-            self.known, fresh = {}, list(set(words))
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in fresh], add_special_tokens=False)
-        self.known.update(zip(fresh, (np.array(one.ids, "<u4").tobytes() for one in found), strict=True))
+            self.known, fresh = {}, set(words)
+        parts = {word: self._parts(word) for word in fresh}
+        named = list({part for two in parts.values() for part in two}.difference(self.known))
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in named], add_special_tokens=False)
+        self.known.update(zip(named, (array("I", one.ids).tobytes() for one in found), strict=True))
+        self.known.update((word, b"".join(map(self.known.__getitem__, two))) for word, two in parts.items())
         return b"".join([*map(self.known.__getitem__, words), self.end])
 
+    @staticmethod
+    def _parts(word: bytes) -> tuple[bytes, ...]:
+        if not word.isascii() or b"<|" in word:  # special tokens depend on upper and lower case
+            return (word,)
+        word = word.lower()
+        return (word[:-1], word[-1:]) if word[-1] in _CLOSING and word[-2:-1].isalnum() else (word,)
+
+
+@lru_cache(maxsize=2)
+def _word_tokens(tokenizer: str, end: int | None) -> WordTokens:
+    """Kept by a worker from one task to the next."""
+    return WordTokens(tokenizer, end)
+
 
 def cost(length: float | np.ndarray, even: int = EVEN) -> float | np.ndarray:
     """What a piece costs a model, in tokens: linear work, and attention within the piece."""
@@ -79,7 +103,8 @@ def pack_documents(
     """One row for each piece of a document: ``id_col``, its ``start`` and ``length`` in the document's ids, its
     ``token_ids`` (little-endian unsigned 32-bit numbers), all ``doc_tokens``, its ``sequence_id`` and ``offset`` there.
 
-    ``tokenizer`` is the contents of a tokenizer file whose tokens never span white space. Every document closes with
+    ``tokenizer`` is the contents of a tokenizer file for text in lower case whose tokens never span white space or mix
+    letters and signs. Every document closes with
     the id ``end``, so null and empty texts have one token; without ``end`` they have no row. Every row of ``docs`` is
     packed, repeated ones too. Each task packs its own rows, some million tokens at a time; no rows are shuffled. The
     order of the rows in a partition decides who shares a sequence, so read ``docs`` from a table, not from a shuffle.
@@ -96,7 +121,7 @@ def pack_documents(
             ids = pa.concat_arrays(owners).take(pa.array(doc))
             return pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], schema=None, names=schema.names)
 
-        words = WordTokens(tokenizer, end)
+        words = _word_tokens(tokenizer, end)
         number = TaskContext.get().partitionId() << 40
         owners, tokens, held = [], [], 0
         for ids, texts in text_slices(batches):
