@@ -97,8 +97,9 @@ def labelled_sample(
         F.col(id_col).alias("__id"), F.col(label_col).alias("__label"), F.xxhash64(F.lit("sample"), id_col).alias("__at")
     )
     # A share of about four times the wanted rows is chosen first, so that few rows of a label meet in one task.
+    # There are as few shares as labels.
     shares = known.groupBy("__label").agg((4_000_000.0 * rows_per_label / F.count("*")).alias("__share"))
-    known = known.join(shares, "__label").where(F.pmod("__at", F.lit(1_000_000)) < F.col("__share"))
+    known = known.join(F.broadcast(shares), "__label").where(F.pmod("__at", F.lit(1_000_000)) < F.col("__share"))
     order = Window.partitionBy("__label").orderBy("__at", "__id")
     chosen = known.drop("__share").withColumn("__n", F.row_number().over(order)).where(F.col("__n") <= rows_per_label).drop("__n")
     text = F.col(text_col).cast("string")

@@ -1,7 +1,7 @@
 """Benchmark decontamination: which documents hold a benchmark item, word for word or nearly so.
 
 Windows as long as an item are laid over a text wherever it shares a five-word shingle with one; elsewhere the
-similarity is zero. Each window gets a 64-bit SimHash. The fingerprints of the items are indexed by blocks of bits
+similarity is zero, so a window only needs to be compared with that item. Each window gets a 64-bit SimHash. The fingerprints of the items are indexed by blocks of bits
 with all values up to two bits away, so every pair within the radius meets in a block. Such pairs are then
 compared exactly by their shingles, weighted by how often they occur.
 
@@ -83,22 +83,23 @@ def find_leaks(
     """
     items = items.select(F.col(item_id_col).alias("item"), _words(F.col(item_text_col)).alias("words")).where(F.size("words") > 0)
     items = items.select("item", F.size("words").alias("n"), _shingles(F.col("words")).alias("wanted"))
-    items = saved(items.select("item", "n", "wanted", _simhash(F.col("wanted")).alias("wanted_print")), "benchmark-items")
+    items = items.select("item", "n", "wanted", F.xxhash64("wanted").alias("phrase"), _simhash(F.col("wanted")).alias("wanted_print"))
+    items = saved(items, "benchmark-items")
 
     docs = docs.select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words"))
-    places = items.select("n", F.posexplode("wanted").alias("at", "shingle")).distinct()
+    places = items.select("n", "phrase", F.posexplode("wanted").alias("at", "shingle")).distinct()
     shared = docs.select("id", _shingles(F.col("words")).alias("shingles"))
     # The outer form keeps Spark from testing the size of the array first, which would compute it twice over.
     shared = shared.select("id", F.posexplode_outer("shingles").alias("place", "shingle"))
     shared = join_details(shared, saved(places, "benchmark-shingles"), "shingle", "inner", F.lit(1))
-    starts = shared.select("id", F.struct(F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start"), "n").alias("window"))
+    starts = shared.select("id", F.struct(F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start"), "n", "phrase").alias("window"))
     windows = saved(starts.groupBy("id").agg(F.collect_set("window").alias("windows")), "benchmark-windows")
 
     laid = join_details(docs, windows, "id", "inner", F.size("windows"))
     laid = laid.select("id", "words", F.explode("windows").alias("window"))
     laid = laid.select("id", "window", F.slice("words", F.col("window.start") + 1, F.col("window.n")).alias("words"))
-    laid = laid.select("id", "window.start", "window.n", _shingles(F.col("words")).alias("held"))
-    laid = saved(laid.select("id", "start", "n", "held", _simhash(F.col("held")).alias("print")), "benchmark-prints")
+    laid = laid.select("id", "window.start", "window.phrase", _shingles(F.col("words")).alias("held"))
+    laid = saved(laid.select("id", "start", "phrase", "held", _simhash(F.col("held")).alias("print")), "benchmark-prints")
 
     def keyed(rows: DataFrame, fingerprint: str, near: bool) -> DataFrame:
         """``rows`` once for each block value, with the values near it if asked for."""
@@ -112,9 +113,9 @@ def find_leaks(
         ]
         return rows.select("*", F.inline(F.flatten(F.array(*keys))))
 
-    pairs = keyed(laid, "print", False).join(keyed(items, "wanted_print", True), ["n", "block", "value"])
+    pairs = keyed(laid, "print", False).join(keyed(items, "wanted_print", True), ["phrase", "block", "value"])
     pairs = pairs.where(F.bit_count(F.col("print").bitwiseXOR(F.col("wanted_print"))) <= RADIUS)
-    pairs = pairs.dropDuplicates(["id", "start", "item", "n"])
+    pairs = pairs.dropDuplicates(["id", "start", "item", "phrase"])
     judged = pairs.select("id", "item", "start", _similarity(F.col("held"), F.col("wanted")).alias("similarity"))
     best = judged.where(F.col("similarity") >= threshold).groupBy("id", "item").agg(
         F.max(F.struct("similarity", (-F.col("start")).alias("start"))).alias("best")

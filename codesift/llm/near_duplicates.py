@@ -168,7 +168,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents are linked if ``percent`` of the distinct five-word shingles of both together are shared; a text
     with fewer words is one shingle. ``component_id`` is the smallest id that links lead to, the document's own
-    included. Null and empty texts have no shingles and no links. Repeated rows are returned as they come.
+    included; ids must be whole numbers. Null and empty texts have no shingles and no links. Repeated rows are returned as they come.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = saved(

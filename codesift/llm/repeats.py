@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from codesift.llm.common import in_blocks, map_groups, map_texts, saved
 from codesift.llm.hashing import PrefixHashes
@@ -186,7 +187,7 @@ def remove_repeats(
     """``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the remaining bytes) of every document.
 
     Each byte goes that lies in a string of ``length`` bytes which also starts anywhere else, in the same text or
-    another, overlaps included. Null and empty texts stay empty. Ids must be distinct. The columns named in
+    another, overlaps included. Null and empty texts stay empty. Ids must be distinct, unless whole rows are repeated. The columns named in
     ``carried`` come along in a struct of that name. With ``whole_characters``, a character goes as a whole if any of
     its bytes does, so that ``kept`` is text again.
     """
@@ -215,10 +216,8 @@ def remove_repeats(
             columns = [pa.array([row[i] for row in out], kind) for i, kind in enumerate([pa.int64()] * 3 + [pa.binary()])]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns, batch.column(2)], names=names)
 
-    names = [id_col, "n_bytes", "n_removed", "n_spans", "kept", "carried"]
-    kind = docs.schema["id"].dataType.simpleString()
-    extra = docs.schema["carried"].dataType.simpleString()
-    out = joined.mapInArrow(
-        run, f"`{id_col}` {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, carried {extra}"
-    )
+    kinds = {"n_bytes": LongType(), "n_removed": LongType(), "n_spans": LongType(), "kept": BinaryType(), "carried": docs.schema["carried"].dataType}
+    schema = StructType([StructField(id_col, docs.schema["id"].dataType), *(StructField(*item) for item in kinds.items())])
+    names = schema.names
+    out = joined.mapInArrow(run, schema)
     return out if carried else out.drop("carried")
