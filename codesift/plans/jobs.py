@@ -67,17 +67,13 @@ def decode_utf8(spark: SparkSession, root: str) -> DataFrame:
 
 
 # collection -----------------------------------------------------------------------------------------------
-def _write_if_any(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` (overwriting) unless it is empty; return what was written, read back."""
-    if not df.head(1):
-        return df
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def scan_source_files(spark: SparkSession, root: str) -> DataFrame:
-    """Collect the files of the selected repositories and write the raw files table."""
-    return _write_if_any(P.raw_files(spark, root), run_folder(spark, "raw_files"))
+    """Collect the files of the selected repositories; they replace the raw files table unless there are none."""
+    table = P.table_root(spark, root, "raw_files")
+    files = P.raw_files(spark, root).checkpoint(eager=True)
+    if files.isEmpty():
+        return files
+    return spark.read.parquet(versioned.write_version(files, table))
 
 
 def union_batches(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Selection and collection are cheap metadata work and are re-run over all listings; only files whose code is
 new to the table are parsed. Rows whose ``(file_id, code hash)`` already exist in the previous table are
-carried over unchanged, so the result equals a full rebuild while the expensive Python pass touches only the
-changed and new files.
+carried over with their metrics and label, so the result equals a full rebuild while the expensive Python pass touches only the
+changed and new files. What the catalogue says of a repository is always taken anew.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from codesift.functions.facts import with_facts
 from codesift.operators import catalogue as CAT
 from codesift.operators import collect as COL
 from codesift.operators import dedup as DD
+from codesift.operators import metrics as M
 from codesift.plans import corpus as P
 from codesift.plans import reports
 from codesift.sources import versioned
@@ -34,10 +35,11 @@ def refresh(spark: SparkSession, root: str, previous: DataFrame, listings: DataF
     """Merge the labelled table ``previous`` with the corpus collected from ``listings`` (all listings so far)."""
     current = collected(spark, root, listings).withColumn("_h", F.md5(F.col("code").cast("binary")))
     old = previous.select(*reports.LABELLED_COLUMNS).withColumn("_h", F.md5(F.col("code").cast("binary")))
-    unchanged = old.join(current.select("file_id", "_h"), ["file_id", "_h"], "left_semi")
+    measured = old.select("file_id", "_h", *M.METRIC_COLUMNS, "quality_label")
+    unchanged = current.join(measured, ["file_id", "_h"])
     todo = current.join(old.select("file_id", "_h"), ["file_id", "_h"], "left_anti").drop("_h")
     fresh = P.labelled(with_facts(todo, keep=P.LABELLED_META))
-    merged = unchanged.drop("_h").select(*reports.LABELLED_COLUMNS).unionByName(fresh.select(*reports.LABELLED_COLUMNS))
+    merged = unchanged.select(*reports.LABELLED_COLUMNS).unionByName(fresh.select(*reports.LABELLED_COLUMNS))
     return spark.read.parquet(versioned.write_version(merged, target))
 
 

@@ -9,7 +9,8 @@ from codesift.functions.facts import with_facts
 from codesift.operators import dedup as DD
 from codesift.operators import profile as PR
 from codesift.plans import corpus as P
-from codesift.session import run_folder
+from codesift.session import work_root
+from codesift.sources import versioned
 
 LABELLED_COLUMNS = [
     "file_id", "repo", "repo_url", "stars", "file_path", "file_size", "mi_score", "avg_cc", "max_cc", "loc",
@@ -20,15 +21,16 @@ LABELLED_COLUMNS = [
 def build_labeled_dataset(spark: SparkSession, root: str, out: str | None = None) -> tuple[DataFrame, dict]:
     """Run selection, collection, dedup, measurement and labelling; write every table of the build.
 
-    Writes, under ``out`` (a new run folder by default): ``raw_files``, ``labelled`` (overwriting), ``rejected``
-    (unparseable files with their error kind), ``funnel`` and ``label_distribution``. Nothing is written when
-    no file is collected. The raw table is written first and read back, so every later stage starts from it
+    Writes ``raw_files``, ``labelled``, ``rejected`` (unparseable files with their error kind), ``funnel`` and
+    ``label_distribution`` under ``out``. By default that is the next version of the folder's labelled dataset,
+    which replaces the one before once all tables are there. Nothing is written when no file is collected. The raw table is written first and read back, so every later stage starts from it
     and the selection is never recomputed. Returns the labelled table read back and the paths.
     """
-    out = out or run_folder(spark, "labelled_dataset")
+    out = out or versioned.next_version(spark, P.table_root(spark, root, "labelled_dataset"))
     paths = {name: f"{out}/{name}" for name in ("raw_files", "labelled", "rejected", "funnel", "label_distribution")}
-    raw = P.raw_files(spark, root)
-    if not raw.head(1):
+    work_root(spark)
+    raw = P.raw_files(spark, root).checkpoint(eager=True)
+    if raw.isEmpty():
         return spark.createDataFrame([], P_labelled_schema(spark)), paths
     raw.write.mode("overwrite").parquet(paths["raw_files"])
     raw = spark.read.parquet(paths["raw_files"])
@@ -40,6 +42,7 @@ def build_labeled_dataset(spark: SparkSession, root: str, out: str | None = None
     labelled = spark.read.parquet(paths["labelled"])
     PR.stage_funnel(raw, DD.dedup_exact(raw), labelled).write.mode("overwrite").parquet(paths["funnel"])
     PR.label_distribution(labelled).write.mode("overwrite").parquet(paths["label_distribution"])
+    versioned.complete(spark, out)
     return labelled, paths
 
 

@@ -36,3 +36,18 @@ def test_csv_round_trip(spark, tmp_path):
     csv_io.write_csv(df, path)
     back = csv_io.read_csv(spark, path, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_labels_weights_and_missing_values(spark):
+    labelled = spark.createDataFrame([(1, "good"), (2, "bad"), (3, None), (4, "good")], "file_id long, quality_label string")
+    mapping = PP.label_map(labelled)
+    assert sorted(map(tuple, mapping.collect())) == [(0, "bad"), (1, "good")]
+    assert sorted((row.file_id, row.y) for row in PP.encode_labels(labelled, mapping).collect()) == [(1, 1), (2, 0), (4, 1)]
+    split = spark.createDataFrame([(i, "train", i % 4 // 3) for i in range(8)] + [(9, "test", 0)], "file_id long, split string, y int")
+    assert sorted(map(tuple, PP.class_weights(split).collect())) == [(0, 6, 8 / 12), (1, 2, 2.0)]
+    names = PP.NUMERIC_FEATURES
+    values = [1.0, None, float("nan"), *[2.0] * (len(names) - 3)]
+    rows = spark.createDataFrame([(1, *values, [None, 0.5])], ", ".join(["file_id long", *[f"{n} double" for n in names], "tfidf array<double>"]))
+    filled, report = PP.fill_missing(rows)
+    assert tuple(report.first()) == (3, 0)
+    assert tuple(filled.first())[1:4] == (1, 0, 0) and filled.first().tfidf == [0, 0.5]

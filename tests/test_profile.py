@@ -36,3 +36,24 @@ def test_both_decodings_of_broken_bytes(spark):
     rows = df.select("i", C.decode_dropping(F.col("content")), C.decode_replacing(F.col("content"))).orderBy("i").collect()
     assert [r[1] for r in rows] == ["plain", "é", "ab", "", None]
     assert [r[2] for r in rows] == ["plain", "é", "a�b�", "", None]
+
+
+def test_columns_labels_and_stages(spark):
+    rows = [(1, "good", "a"), (2, "good", None), (3, "bad", "b"), (4, None, "c")]
+    table = spark.createDataFrame(rows, "file_id long, quality_label string, code string")
+    assert [tuple(row) for row in PR.column_profile(table).collect()] == [
+        ("file_id", "bigint", 4, 0, 0.0), ("quality_label", "string", 3, 1, 25.0), ("code", "string", 3, 1, 25.0)
+    ]
+    assert [tuple(row) for row in PR.label_distribution(table.dropna()).collect()] == [("bad", 1, 50.0), ("good", 1, 50.0)]
+    assert [tuple(row)[2:] for row in PR.stage_funnel(table.union(table), table, table).collect()] == [(8, 0), (4, 4), (4, 0), (2, 2)]
+
+
+def test_quartiles_and_whiskers(spark):
+    rows = [("a", float(v)) for v in (1, 2, 2, 3, 4, 5, 30)] + [("a", None), ("b", 7.0)]
+    long = spark.createDataFrame(rows, "feature string, value double")
+    found = {row.feature: tuple(row)[1:] for row in PR.describe(long).collect()}
+    assert found["a"][0] == 7 and found["a"][3:] == (1, 2, 3, 4.5, 30)
+    assert abs(found["a"][1] - 47 / 7) < 1e-12 and abs(found["a"][2] - (4504 / 42) ** 0.5) < 1e-12
+    assert found["b"] == (1, 7, None, 7, 7, 7, 7, 7)
+    box = {row.feature: tuple(row)[1:] for row in PR.box_stats(long, ["feature"]).collect()}
+    assert box == {"a": (2, 3, 4.5, 1, 5, 1), "b": (7, 7, 7, 7, 7, 0)}
