@@ -72,6 +72,7 @@ FACT_FIELDS = [
         T.StructField("line", T.LongType()),
         T.StructField("seq", T.IntegerType()),
         T.StructField("branch", T.StringType()),
+        T.StructField("module", T.StringType()),
     ]))),
     T.StructField("uses", T.ArrayType(T.StructType([
         T.StructField("name", T.StringType()),

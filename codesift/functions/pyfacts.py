@@ -18,7 +18,8 @@ Facts of one file:
 * ``lexemes``: Halstead operators and operands with the number of their enclosing function; equal operand
   expressions have equal keys.
 * ``lines``: per non-blank physical line: whether it holds code, a comment, or part of a long string statement.
-* ``bindings``, ``uses``: name facts for lint; each use carries the scopes visible from it, nearest first.
+* ``bindings``, ``uses``: name facts for lint; each use carries the scopes visible from it, nearest first, and each
+  ``import a.b`` the full name of its module. Names in quoted annotations are uses too.
 """
 
 from __future__ import annotations
@@ -146,6 +147,13 @@ def _clause_headers(node: ast.AST) -> int:
     return 0
 
 
+def _definition_role(node: ast.AST) -> str:
+    if isinstance(node, ast.ClassDef):
+        return "class"
+    marks = (getattr(mark, "attr", getattr(mark, "id", None)) for mark in node.decorator_list)
+    return "overload" if "overload" in marks else "def"
+
+
 class _TreeFacts:
     """One iterative walk over the tree, recording node, block, decision, Halstead and name facts.
 
@@ -203,12 +211,12 @@ class _TreeFacts:
             return (parent if parent is not None else 0), True
         return sid, False
 
-    def _bind(self, sid: int, name: str, role: str, line: int, branch: str) -> None:
+    def _bind(self, sid: int, name: str, role: str, line: int, branch: str, module: str | None = None) -> None:
         target, _ = self._redirect(sid, name)
         self.seq += 1
         self.f["bindings"].append({
             "scope": target, "kind": self.scopes[target]["kind"], "name": name, "role": role,
-            "line": line, "seq": self.seq, "branch": branch,
+            "line": line, "seq": self.seq, "branch": branch, "module": module,
         })
 
     def _use(self, sid: int, name: str, line: int, forced: bool = False) -> None:
@@ -219,6 +227,30 @@ class _TreeFacts:
             chain = [dict(c, deferred=True) for c in chain]
         self.f["uses"].append({"name": name, "line": line, "seq": self.seq, "chain": chain})
 
+    def _read_quoted(self, annotation: ast.AST | None, sid: int) -> None:
+        """Names inside the strings of an annotation, which are resolved later, as if they were not quoted."""
+        later = None
+        stack = [annotation] if annotation is not None else []
+        while stack:
+            node = stack.pop()
+            if isinstance(node, ast.Subscript):
+                generic = getattr(node.value, "attr", getattr(node.value, "id", None))
+                if generic == "Literal":  # its strings are values
+                    continue
+                if generic == "Annotated" and isinstance(node.slice, ast.Tuple):
+                    stack.append(node.slice.elts[0])
+                    continue
+            if isinstance(node, ast.Constant) and isinstance(node.value, str):
+                tree = parse("(" + node.value + "\n)")[0]
+                if tree is None:
+                    continue
+                later = self._new_scope("annotation", sid, lazy=True) if later is None else later
+                for name in ast.walk(tree):
+                    if isinstance(name, ast.Name):
+                        self._use(later, name.id, node.lineno)
+            else:
+                stack.extend(ast.iter_child_nodes(node))
+
     # walk ---------------------------------------------------------------------------------------------
     def run(self, tree: ast.Module) -> None:
         module_scope = self._new_scope("module", None)
@@ -291,7 +323,8 @@ class _TreeFacts:
             if not is_class:
                 rules["args"] = (-2, ctx, outer, branch, None, {"params": inner})
                 rules["returns"] = (-2, ctx, self._annotation_scope(outer), branch, None, None)
-            after.append(("bind", sid, node.name, "class" if is_class else "def", line, branch))
+                self._read_quoted(node.returns, outer)
+            after.append(("bind", sid, node.name, _definition_role(node), line, branch))
         elif isinstance(node, ast.Lambda):
             inner = self._new_scope("lambda", sid)
             rules["args"] = (owner, ctx, sid, branch, class_block, {"params": inner})
@@ -318,6 +351,7 @@ class _TreeFacts:
             if params is not None:
                 self._bind(params, node.arg, "param", line, "")
             rules["annotation"] = (owner, ctx, self._annotation_scope(sid), branch, class_block, None)
+            self._read_quoted(node.annotation, sid)
         elif isinstance(node, _TYPE_PARAMETERS):
             self._bind(sid, node.name, "param", line, "")
             later = self._new_scope("annotation", sid, lazy=True)
@@ -336,8 +370,7 @@ class _TreeFacts:
         elif isinstance(node, (ast.Tuple, ast.List, ast.Starred)):
             role = extra.get("role")
             if role is not None:
-                inner_role = "unpack" if role in ("assign", "annotation") and not isinstance(node, ast.Starred) \
-                    else role
+                inner_role = role if role == "loop" or isinstance(node, ast.Starred) else "unpack"
                 rules["elts"] = (owner, ctx, sid, branch, class_block, {"role": inner_role})
                 rules["value"] = (owner, ctx, sid, branch, class_block, {"role": inner_role})
         elif isinstance(node, (ast.Import, ast.ImportFrom)):
@@ -347,7 +380,8 @@ class _TreeFacts:
                 if alias.name == "*":
                     self._bind(sid, "*", "star", line, branch)
                 elif not is_future:
-                    self._bind(sid, alias.asname or alias.name.split(".")[0], "import", line, branch)
+                    module = alias.name if isinstance(node, ast.Import) and not alias.asname else None
+                    self._bind(sid, alias.asname or alias.name.split(".")[0], "import", line, branch, module)
         elif isinstance(node, ast.Global):
             self.scopes[sid]["globals"].update(node.names)
         elif isinstance(node, ast.Nonlocal):
@@ -366,18 +400,21 @@ class _TreeFacts:
             order = ["value", "targets"]
             if self.scopes[sid]["kind"] == "module" and any(
                     isinstance(t, ast.Name) and t.id == "__all__" for t in node.targets):
-                self._all_literal(node.value, line)
+                self._all_literal(node.value)
         elif isinstance(node, ast.AnnAssign):
             role = "assign" if node.value is not None else "annotation"
             rules["target"] = (owner, ctx, sid, branch, class_block, {"role": role})
             rules["annotation"] = (owner, ctx, self._annotation_scope(sid), branch, class_block, None)
             order = ["value", "annotation", "target"]
+            self._read_quoted(node.annotation, sid)
+            if self.scopes[sid]["kind"] == "module" and isinstance(node.target, ast.Name) and node.target.id == "__all__":
+                self._all_literal(node.value)
         elif isinstance(node, ast.AugAssign):
             rules["target"] = (owner, ctx, sid, branch, class_block, {"role": "augassign"})
             order = ["value", "op", "target"]
             if self.scopes[sid]["kind"] == "module" and isinstance(node.target, ast.Name) \
                     and node.target.id == "__all__":
-                self._all_literal(node.value, line)
+                self._all_literal(node.value)
         elif isinstance(node, (ast.For, ast.AsyncFor)):
             rules["target"] = (owner, ctx, sid, branch, class_block, {"role": "loop"})
             order = ["iter", "target", "body", "orelse"]
@@ -385,14 +422,15 @@ class _TreeFacts:
             rules["optional_vars"] = (owner, ctx, sid, branch, class_block, {"role": "with"})
         elif isinstance(node, ast.ExceptHandler):
             if node.name:
-                after_type = ("bind", sid, node.name, "except", line, branch)
+                name_line = node.type.end_lineno if node.type else line
+                after_type = ("bind", sid, node.name, "except", name_line, branch)
                 return self._children(node, d, owner, ctx, sid, branch, class_block, rules, None, [], after_type)
         elif isinstance(node, (ast.MatchAs, ast.MatchStar)):
             if node.name:
-                self._bind(sid, node.name, "assign", line, branch)
+                self._bind(sid, node.name, "pattern", line, branch)
         elif isinstance(node, ast.MatchMapping):
             if node.rest:
-                self._bind(sid, node.rest, "assign", line, branch)
+                self._bind(sid, node.rest, "pattern", line, branch)
         elif isinstance(node, ast.If):
             tag = "I%d" % serial
             rules["body"] = (owner, ctx, sid, branch + tag + ":0/", class_block, None)
@@ -490,11 +528,15 @@ class _TreeFacts:
         for operand in operands:
             lex.append({"ctx": ctx, "operator": False, "key": str(self._expression(operand))})
 
-    def _all_literal(self, value: ast.AST, line: int) -> None:
-        if isinstance(value, (ast.List, ast.Tuple)):
-            for elt in value.elts:
-                if isinstance(elt, ast.Constant) and isinstance(elt.value, str):
-                    self.all_names.append((elt.value, line))
+    def _all_literal(self, value: ast.AST | None) -> None:
+        """Names exported by a list, a tuple or a sum of them."""
+        parts = [value]
+        while parts:
+            part = parts.pop()
+            if isinstance(part, ast.BinOp):
+                parts += [part.left, part.right]
+            elif isinstance(part, (ast.List, ast.Tuple)):
+                self.all_names += [(e.value, e.lineno) for e in part.elts if isinstance(e, ast.Constant) and isinstance(e.value, str)]
 
 
 def _docstring_lines(tree: ast.Module, lines: list[str]) -> set[int]:

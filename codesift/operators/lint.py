@@ -1,4 +1,4 @@
-"""Lint findings by name resolution over the binding facts, as Spark joins and windows.
+"""Lint findings by name resolution over the binding facts, as Spark windows.
 
 Rules: ``syntax_error``, ``undefined_name``, ``star_import`` and ``maybe_from_star`` are errors;
 ``unused_import``, ``unused_local`` and ``redefined_unused`` are warnings.
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import builtins
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -32,118 +32,113 @@ ERROR_RULES = ["syntax_error", "undefined_name", "star_import", "maybe_from_star
 WARNING_RULES = ["unused_import", "unused_local", "redefined_unused"]
 
 # Bindings that can redefine an unused import or definition.
-REBINDING_ROLES = ["import", "def", "class", "assign", "unpack", "loop", "with"]
+REBINDING_ROLES = ["import", "def", "overload", "class", "assign", "unpack", "loop", "with", "except", "pattern"]
+
+# Bindings that make a name of a function an assigned local; loop variables, unpacked names and patterns do not.
+ASSIGNING_ROLES = ["assign", "with", "except"]
 
 FINDING_COLUMNS = ["file_id", "line", "rule", "name", "severity"]
 
 
-def _finding(df: DataFrame, line, rule: str, name) -> DataFrame:
-    severity = "error" if rule in ERROR_RULES else "warning"
-    return df.select(
-        "file_id", F.col(line).cast("bigint").alias("line") if isinstance(line, str) else line.cast("bigint").alias("line"),
-        F.lit(rule).alias("rule"),
-        (F.col(name) if isinstance(name, str) else name).cast("string").alias("name"),
-        F.lit(severity).alias("severity"),
-    )
+def _events() -> Column:
+    """Every binding, and every use once for each scope visible from it (``pos`` 0 is the nearest), as one array."""
+    none = F.lit(None)
 
+    def seen_from(use: Column) -> Column:
+        return F.transform(use["chain"], lambda c, pos: F.struct(
+            c["scope"].alias("scope"), use["name"].alias("name"), use["seq"].alias("seq"), use["line"].alias("line"),
+            c["kind"].alias("kind"), pos.alias("pos"), c["deferred"].alias("deferred"), none.cast("string").alias("role"),
+            none.cast("string").alias("branch"), none.cast("string").alias("module"),
+        ))
 
-def lint_findings(facts: DataFrame) -> DataFrame:
-    """One row per finding: ``file_id, line, rule, name, severity``."""
-    parsed = facts.where("ok")
+    bindings = F.transform("bindings", lambda b: F.struct(
+        b["scope"].alias("scope"), b["name"].alias("name"), b["seq"].alias("seq"), b["line"].alias("line"),
+        b["kind"].alias("kind"), none.cast("int").alias("pos"), none.cast("boolean").alias("deferred"),
+        b["role"].alias("role"), b["branch"].alias("branch"), b["module"].alias("module"),
+    ))
+    return F.concat(F.flatten(F.transform("uses", seen_from)), F.filter(bindings, lambda b: b["role"] != "annotation"))
 
-    uses = parsed.select(
-        "file_id",
-        F.exists("bindings", lambda b: b["role"] == "star").alias("has_star"),
-        F.explode("uses").alias("u"),
-    ).select(
-        "file_id", "has_star", F.col("u.name").alias("name"), F.col("u.line").alias("line"),
-        F.col("u.seq").alias("useq"), F.posexplode("u.chain").alias("pos", "c"),
-    ).select(
-        "file_id", "has_star", "name", "line", "useq", "pos",
-        F.col("c.scope").alias("scope"), F.col("c.kind").alias("kind"), F.col("c.deferred").alias("deferred"),
-    )
 
-    bindings = parsed.select("file_id", F.explode("bindings").alias("b")).select("file_id", "b.*")
-    resolvable = bindings.where(~F.col("role").isin("star", "annotation"))
+def _exclusive(one: Column, other: Column) -> Column:
+    """Whether two branches are different arms of one statement: they share its tag, but not the arm."""
+    def parts(branch: Column) -> Column:
+        return F.filter(F.split(branch, "/"), lambda part: part != "")
 
-    key = ["file_id", "scope", "name"]
-    events = uses.select(
-        *key, F.col("useq").alias("seq"), F.lit(True).alias("is_use"), F.lit(None).cast("int").alias("bseq"),
-        "pos", "kind", "deferred", "line", "has_star",
-    ).unionByName(resolvable.select(
-        *key, "seq", F.lit(False).alias("is_use"), F.col("seq").alias("bseq"),
-        F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("kind"),
-        F.lit(None).cast("boolean").alias("deferred"), "line", F.lit(None).cast("boolean").alias("has_star"),
-    ))
-    running = Window.partitionBy(*key).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*key)
-    events = events.withColumn("prev_b", F.last("bseq", ignorenulls=True).over(running)).withColumn(
-        "last_b", F.max("bseq").over(whole)
-    )
-    immediate = F.col("kind").isin("module", "class") & ~F.col("deferred")
-    candidates = events.where("is_use").withColumn(
-        "res",
-        F.when(immediate, F.col("prev_b")).when(F.col("deferred"), F.col("last_b")).otherwise(
-            F.coalesce("prev_b", "last_b")
-        ),
-    )
-    per_use = candidates.groupBy("file_id", "seq").agg(
-        F.min(F.when(F.col("res").isNotNull(), F.struct("pos", "scope", "res"))).alias("r"),
-        F.first("name").alias("name"), F.first("line").alias("line"), F.first("has_star").alias("has_star"),
-    )
+    def tags(branch: Column) -> Column:
+        return F.transform(parts(branch), lambda part: F.substring_index(part, ":", 1))
 
-    unresolved = per_use.where(F.col("r").isNull() & ~F.col("name").isin(IMPLICIT_NAMES))
-    undefined = _finding(unresolved.where(~F.col("has_star")), "line", "undefined_name", "name")
-    maybe_star = _finding(unresolved.where(F.col("has_star")), "line", "maybe_from_star", "name")
-
-    resolved = per_use.where(F.col("r").isNotNull())
-    used_bindings = resolved.select("file_id", F.col("r.scope").alias("scope"), F.col("r.res").alias("seq")) \
-        .distinct().withColumn("used", F.lit(True))
-    used_names = resolved.select("file_id", F.col("r.scope").alias("scope"), "name").distinct() \
-        .withColumn("name_used", F.lit(True))
-
-    flagged = (
-        resolvable.join(used_bindings, ["file_id", "scope", "seq"], "left")
-        .join(used_names, key, "left")
-        .withColumn("used", F.coalesce("used", F.lit(False)))
-        .withColumn("name_used", F.coalesce("name_used", F.lit(False)))
-    )
-    order = Window.partitionBy(*key).orderBy("seq")
-    flagged = (
-        flagged.withColumn("next_role", F.lead("role").over(order))
-        .withColumn("next_line", F.lead("line").over(order))
-        .withColumn("next_branch", F.lead("branch").over(order))
-    )
+    return F.size(F.array_intersect(tags(one), tags(other))) > F.size(F.array_intersect(parts(one), parts(other)))
 
-    unused_import = _finding(
-        flagged.where((F.col("role") == "import") & F.col("next_role").isNull() & ~F.col("name_used")),
-        "line", "unused_import", "name",
-    )
-    redefined = _finding(
-        flagged.where(
-            F.col("role").isin("import", "def", "class") & ~F.col("used")
-            & F.col("next_role").isin(REBINDING_ROLES)
-            & F.col("next_branch").startswith(F.col("branch"))
-        ),
-        "next_line", "redefined_unused", "name",
-    )
 
-    uses_locals = uses.where((F.col("pos") == 0) & (F.col("name") == "locals")).select("file_id", "scope").distinct()
-    locals_unused = (
-        flagged.where((F.col("kind") == "function") & (F.col("role") == "assign") & ~F.col("name_used"))
-        .join(uses_locals, ["file_id", "scope"], "left_anti")
-        .groupBy(*key).agg(F.max("line").alias("line"))
+def _coexist(one: Column, later: Column) -> Column:
+    """Whether a later binding of a name leaves the earlier one in place."""
+    return (
+        _exclusive(one["branch"], later["branch"])
+        | F.coalesce(one["module"] != later["module"], F.lit(False))
+        | ((one["role"] == "overload") & later["role"].isin("overload", "def"))
     )
-    unused_local = _finding(locals_unused, "line", "unused_local", "name")
 
-    stars = _finding(bindings.where(F.col("role") == "star"), "line", "star_import", "name")
-    syntax = _finding(
-        facts.where(~F.col("ok")), F.col("error_line"), "syntax_error", F.lit(None).cast("string")
-    )
-    return (
-        syntax.unionByName(undefined).unionByName(maybe_star).unionByName(stars)
-        .unionByName(unused_import).unionByName(redefined).unionByName(unused_local)
+
+def lint_findings(facts: DataFrame) -> DataFrame:
+    """One row per finding: ``file_id, line, rule, name, severity``.
+
+    The line is that of the import or definition concerned, or else of the name; of a local's bindings, the last.
+    Bindings that leave each other in place form a set: arms of one ``if``, ``try`` or ``match``, overloads, and imports
+    of several modules of one package. A use of one is a use of all.
+
+    All steps work within a file. So the name facts are dealt by file once, and every window keeps to that partitioning.
+    """
+    dealt = facts.where("ok").select("file_id", "uses", "bindings").repartition("file_id")
+    events = dealt.select(
+        "file_id", F.exists("bindings", lambda b: b["role"] == "star").alias("has_star"), F.inline(_events())
     )
+    key = ["file_id", "scope", "name"]
+    is_use = F.col("role").isNull()
+    name = Window.partitionBy(*key)
+    in_order = name.orderBy("seq")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    # Where does each use find its name? The binding is known by its ``seq``.
+    bound = F.when(~is_use, F.col("seq"))
+    events = events.withColumn("before", F.last(bound, ignorenulls=True).over(so_far)).withColumn("final", F.max(bound).over(name))
+    immediate = F.col("kind").isin("module", "class") & ~F.col("deferred")
+    target = F.when(immediate, F.col("before")).when(F.col("deferred"), F.col("final")).otherwise(F.coalesce("before", "final"))
+    events = events.withColumn("target", F.when(is_use, target).otherwise(F.col("seq")))
+    nearest = F.min(F.when(is_use & F.col("target").isNotNull(), F.col("pos"))).over(Window.partitionBy("file_id", "seq"))
+    events = events.withColumn("nearest", nearest).withColumn("hit", F.coalesce(F.col("nearest") == F.col("pos"), F.lit(False)))
+
+    # Which bindings are used, themselves or through their set?
+    events = events.withColumn("used", F.max("hit").over(Window.partitionBy(*key, "target"))) \
+        .withColumn("name_used", F.max("hit").over(name)) \
+        .withColumn("reads_locals", F.max(is_use & (F.col("pos") == 0) & (F.col("name") == "locals")).over(Window.partitionBy("file_id", "scope")))
+    events = events.where(~is_use | ((F.col("pos") == 0) & F.col("nearest").isNull()))
+    this = F.struct("role", "branch", "module")
+    kinds = Window.partitionBy(*key, is_use)
+    events = events.withColumn("previous", F.lag(this).over(kinds.orderBy("seq")))
+    starts = F.when(is_use | _coexist(F.col("previous"), this), 0).otherwise(1)
+    events = events.withColumn("set", F.sum(starts).over(kinds.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    events = events.withColumn("set_used", F.max("used").over(Window.partitionBy(*key, is_use, "set"))) \
+        .withColumn("next", F.min(F.struct("seq", "role", "branch", "module")).over(kinds.orderBy("set").rangeBetween(1, 1))) \
+        .withColumn("last_line", F.max_by("line", "seq").over(kinds)) \
+        .withColumn("last_assigned", F.max(F.when(F.col("role").isin(ASSIGNING_ROLES), F.col("seq"))).over(kinds))
+
+    rebound = F.coalesce(F.col("next.role").isin(REBINDING_ROLES) & ~_coexist(this, F.col("next")), F.lit(False))
+    unread = (F.col("kind") == "function") & (F.col("seq") == F.col("last_assigned")) & ~F.col("name_used") & ~F.col("reads_locals")
+    rule = (
+        F.when(is_use & ~F.col("name").isin(IMPLICIT_NAMES), F.when(F.col("has_star"), "maybe_from_star").otherwise("undefined_name"))
+        .when(F.col("role") == "star", "star_import")
+        .when(F.col("role").isin("import", "def", "class", "overload") & rebound & ~F.col("set_used"), "redefined_unused")
+        .when((F.col("role") == "import") & ~rebound & ~F.col("name_used"), "unused_import")
+        .when(F.col("role").isin(ASSIGNING_ROLES) & unread, "unused_local")
+    )
+    named = events.withColumn("rule", rule).where(F.col("rule").isNotNull()).select(
+        "file_id", F.when(F.col("rule") == "unused_local", F.col("last_line")).otherwise(F.col("line")).alias("line"), "rule", "name"
+    )
+    syntax = facts.where(~F.col("ok")).select(
+        "file_id", F.col("error_line").alias("line"), F.lit("syntax_error").alias("rule"), F.lit(None).cast("string").alias("name")
+    )
+    severity = F.when(F.col("rule").isin(ERROR_RULES), "error").otherwise("warning")
+    return named.unionByName(syntax).withColumn("severity", severity).select(*FINDING_COLUMNS)
 
 
 def lint_counts(facts: DataFrame, findings: DataFrame | None = None, loc=None) -> DataFrame:

@@ -48,11 +48,27 @@ SUBMISSIONS = T.StructType([
     T.StructField("session_id", T.StringType()),
 ])
 
+PYTHON_MODULES = T.StructType([
+    T.StructField("module_id", T.LongType()),
+    T.StructField("module", T.StringType()),
+    T.StructField("is_package", T.BooleanType()),
+    T.StructField("code", T.StringType()),
+])
+
+LINT_REPORTS = T.StructType([
+    T.StructField("report_id", T.LongType()),
+    T.StructField("module_id", T.LongType()),
+    T.StructField("line", T.LongType()),
+    T.StructField("rule", T.StringType()),
+])
+
 SCHEMAS = {
     "search_specs": SEARCH_SPECS,
     "repo_snapshots": REPO_SNAPSHOTS,
     "tree_entries": TREE_ENTRIES,
     "submissions": SUBMISSIONS,
+    "python_modules": PYTHON_MODULES,
+    "lint_reports": LINT_REPORTS,
 }
 
 

@@ -91,3 +91,69 @@ def test_annotations_and_type_parameters(spark):
     }))
     found = [(r.file_id, r.line, r.rule, r.name) for r in L.lint_findings(facts).collect()]
     assert sorted(found) == [(2, 2, "undefined_name", "Node"), (4, 4, "undefined_name", "Missing")]
+
+
+def _of(spark, *sources):
+    facts = with_facts(make_files(spark, dict(enumerate(sources, 1))))
+    return sorted((r.file_id, r.line, r.rule, r.name) for r in L.lint_findings(facts).collect())
+
+
+def test_bindings_that_leave_each_other_in_place(spark):
+    overloads = "from typing import overload\n@overload\ndef f(a: int): ...\n@overload\ndef f(a: str): ...\ndef f(a): return a\n"
+    assert _of(
+        spark,
+        "import xml.dom\nimport xml.sax\nxml.sax.parse\n",  # a use of the shared name counts for both
+        "import xml.dom\nimport xml.sax\n",
+        overloads + "f(1)\n",
+        overloads + "def f(b): return b\n",
+        "try:\n    import json\nexcept ImportError:\n    json = None\n",
+        "if len:\n    def g(): pass\nelse:\n    def g(): pass\n",
+        "if len:\n    import os\nimport os\nos.path\n",  # no alternative: both may run
+        "import os.path\nimport os.path\nos.path\n",
+    ) == [
+        (2, 1, "unused_import", "xml"), (2, 2, "unused_import", "xml"),
+        (4, 6, "redefined_unused", "f"), (5, 2, "unused_import", "json"), (7, 2, "redefined_unused", "os"), (8, 1, "redefined_unused", "os"),
+    ]
+
+
+def test_quoted_annotations(spark):
+    assert _of(
+        spark,
+        "from typing import Literal, List\nimport a, b, c\ndef f(x: 'a.T', *y: List['b.T']) -> 'Later | Missing':\n"
+        "    z: Literal['c'] = x\n    return z, y\nclass Later: pass\n",
+    ) == [(1, 2, "unused_import", "c"), (1, 3, "undefined_name", "Missing")]
+
+
+def test_assigned_locals(spark):
+    body = """def f(items):
+    with open('a') as one:
+        pass
+    with open('a') as (two, three):
+        pass
+    try:
+        four, five = items
+    except (ValueError,
+            TypeError) as six:
+        pass
+    for seven in items:
+        pass
+    match items:
+        case [eight, *nine]:
+            pass
+    ten = 1
+    ten = 2
+def g():
+    eleven = 1
+    return locals()
+"""
+    assert _of(spark, body) == [(1, 2, "unused_local", "one"), (1, 9, "unused_local", "six"), (1, 17, "unused_local", "ten")]
+
+
+def test_exported_names(spark):
+    assert _of(spark, "import a\nimport b\n__all__: list = ['a'] + [\n    'b',\n    'c',\n]\n") == [(1, 5, "undefined_name", "c")]
+
+
+def test_name_facts_are_shuffled_once(spark):
+    facts = with_facts(make_files(spark, {1: "import os\n"})).checkpoint()
+    plan = L.lint_findings(facts)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
