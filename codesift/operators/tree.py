@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -12,6 +12,10 @@ MAX_FILE_BYTES = 50_000
 FILES_PER_REPO = 30
 
 
+def newest_first() -> list[Column]:
+    return [F.col("listed_at").desc(), F.col("entry_id").desc()]
+
+
 def current_tree(listings: DataFrame) -> DataFrame:
     """One row per ``(repo_id, path)``: the listing with the latest ``listed_at``, then the larger ``entry_id``.
 
@@ -19,7 +23,7 @@ def current_tree(listings: DataFrame) -> DataFrame:
     partitions on ``(repo_id, path)``, not on the repository, so a monorepo spreads over many tasks, and
     columns a caller does not select (such as ``content``) are pruned from the scan.
     """
-    latest = Window.partitionBy("repo_id", "path").orderBy(F.col("listed_at").desc(), F.col("entry_id").desc())
+    latest = Window.partitionBy("repo_id", "path").orderBy(*newest_first())
     return (
         listings.withColumn("_rn", F.row_number().over(latest))
         .where(F.col("_rn") == 1)
@@ -27,11 +31,6 @@ def current_tree(listings: DataFrame) -> DataFrame:
     )
 
 
-def merge_listings(current: DataFrame, new_listings: DataFrame) -> DataFrame:
-    """Upsert new listings into a current-tree table keyed by ``(repo_id, path)``."""
-    return current_tree(current.select(*TREE_COLUMNS).unionByName(new_listings.select(*TREE_COLUMNS)))
-
-
 def is_eligible_file(kind="kind", path="path", size="size_bytes"):
     """A ``file`` whose path ends in ``.py`` exactly and whose listed size is within 500..50,000 bytes."""
     return (

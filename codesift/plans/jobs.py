@@ -20,7 +20,7 @@ from codesift.operators import syntax as S
 from codesift.operators import tree as TR
 from codesift.plans import corpus as P
 from codesift.session import run_folder, work_root
-from codesift.sources import versioned
+from codesift.sources import bucketed, versioned
 from codesift.sources.tables import read_table
 
 
@@ -33,12 +33,9 @@ def merge_repo_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the listings into the current-tree table by ``(repo_id, path)`` and return the new version."""
-    target = P.table_root(spark, root, "current_tree")
-    listings = read_table(spark, root, "tree_entries")
-    existing = versioned.read_latest(spark, target)
-    merged = TR.current_tree(listings) if existing is None else TR.merge_listings(existing, listings)
-    return spark.read.parquet(versioned.write_version(merged, target))
+    """Merge the listings into the current-tree table by ``(repo_id, path)`` and return the table."""
+    listings = read_table(spark, root, "tree_entries").select(*TR.TREE_COLUMNS)
+    return bucketed.merge(listings, P.table_root(spark, root, "current_tree_buckets"), ["repo_id", "path"], TR.newest_first())
 
 
 def filter_repos(spark: SparkSession, root: str) -> DataFrame:
