@@ -122,7 +122,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     laid = laid.sortWithinPartitions("signs", "id").select("id", "vector").mapInArrow(_packed(RANGE), PACK)
     laid = saved(laid.withColumn("slot", F.spark_partition_id() % ranges), "search-ranges")
     asked = rows.where("asks").select("id", "vector")
-    asked = asked.coalesce(max(ceil(asked.count() / QUERIES), 1)).mapInArrow(_packed(QUERIES), PACK)
+    asked = asked.repartition(max(ceil(asked.count() / QUERIES), 1)).mapInArrow(_packed(QUERIES), PACK)
     # Every block of queries goes to every slot, where it meets the ranges laid there.
     asked = asked.select(
         "dim", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
