@@ -5,6 +5,9 @@ sorted together: each belongs to the smallest hash among the shorter strings ins
 belong to the same hash, and hashes that occur once need no further look. For each other hash, the surroundings
 of its places are brought together and their suffixes sorted. To compare two suffixes, a binary search over
 prefix hashes finds how far they agree. Neighbours that agree far enough are compared byte by byte.
+
+A hash with more places than a task should sort, as of a notice on millions of pages, is handled by Spark: equal
+surroundings are counted once, and only the strings in those that differ are then counted by their digests.
 """
 
 from __future__ import annotations
@@ -13,14 +16,14 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from codesift.llm.common import in_blocks, map_groups, map_texts, saved
+from codesift.llm.common import map_groups, map_texts, saved
 from codesift.llm.hashing import PrefixHashes
 
-GROUP = 16_384  # places of a hash that a task sorts together; more are cut into blocks
+GROUP = 16_384  # places of a hash that a task sorts together; those of more frequent ones are counted by digests
 TEXT = 1 << 20  # bytes whose hashes are held at a time
 
 
@@ -146,7 +149,30 @@ def _owned(length: int) -> Callable[[list[str]], list[pa.Array]]:
     return run
 
 
-def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
+def _digest(data: Column) -> Column:
+    return F.unhex(F.sha2(data, 256))
+
+
+def frequent_spans(contexts: DataFrame, length: int) -> DataFrame:
+    """``id``, ``first`` and ``last`` of what is repeated in ``contexts`` (``id``, ``start``, ``context``).
+
+    All places of a string must be there. The work grows with the number of contexts, not of their pairs. The places of
+    one context lie so close together that their strings cover a single span.
+    """
+    contexts = saved(contexts.withColumn("whole", _digest(F.col("context"))), "frequent-places")
+    kinds = saved(contexts.groupBy("whole").agg(F.count("*").alias("copies"), F.first("context").alias("context")), "frequent-contexts")
+    at = F.explode(F.sequence(F.lit(0), F.length("context") - length))
+    strings = kinds.select("whole", "copies", "context", at.alias("at"))
+    strings = strings.select("whole", "copies", "at", _digest(F.substring("context", F.col("at") + 1, F.lit(length))).alias("string"))
+    repeated = strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
+    parts = strings.where("copies = 1").join(repeated.hint("merge"), "string").groupBy("whole").agg(F.min("at").alias("low"), F.max("at").alias("high"))
+    copied = kinds.where("copies > 1").select("whole", F.lit(0).alias("low"), (F.length("context") - length).alias("high"))
+    return contexts.select("id", "start", "whole").join(parts.union(copied).hint("merge"), "whole").select(
+        "id", (F.col("start") + F.col("low")).alias("first"), (F.col("start") + F.col("high") + length).alias("last")
+    )
+
+
+def repeated_spans(docs: DataFrame, length: int = 200, group: int = GROUP) -> DataFrame:
     """``id`` and ``spans`` (first byte, byte after the last; they may overlap) of what is repeated in ``docs``."""
     owned = map_texts(docs, "id", "text", "owned array<struct<key:bigint,start:int,places:int,times:int>>", _owned(length))
     owned = owned.select("id", F.inline("owned"))
@@ -156,12 +182,11 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     texts = docs.select("id", F.encode("text", "UTF-8").alias("text")).join(places.hint("merge"), "id")
     context = F.substring(F.col("text"), F.col("start") + 1, F.col("places") + length - 1)
     contexts = texts.select("id", "text", F.inline("owned")).select("key", "n", "id", "start", context.alias("context"))
-    contexts = contexts.withColumn("place", F.xxhash64("id", "start"))
-    contexts = in_blocks(contexts, "key", F.ceil(F.col("n") / GROUP), "place").select("key", "id", "start", "context")
+    rare = contexts.where(F.col("n") <= group).select("key", "id", "start", "context")
 
     def spans(rows: pa.RecordBatch, cuts: np.ndarray) -> pa.RecordBatch:
-        group = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
-        flags = repeated_places(rows.column(3).to_pylist(), group, length)
+        number = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+        flags = repeated_places(rows.column(3).to_pylist(), number, length)
         row, first, last = [], [], []
         for i, (start, flag) in enumerate(zip(rows.column(2).to_pylist(), flags, strict=True)):
             edges = np.flatnonzero(np.diff(np.concatenate([[False], flag, [False]]).astype(np.int8)))
@@ -172,7 +197,9 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         return pa.RecordBatch.from_arrays([ids, pa.array(first, pa.int32()), pa.array(last, pa.int32())], names=["id", "first", "last"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    found = map_groups(contexts, f"id {kind}, first int, last int", spans)
+    found = map_groups(rare, f"id {kind}, first int, last int", spans)
+    if not shared.where(F.col("n") > group).isEmpty():
+        found = found.union(frequent_spans(contexts.where(F.col("n") > group).select("id", "start", "context"), length))
     return saved(found.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "repeated-spans")
 
 
@@ -183,18 +210,19 @@ def remove_repeats(
     length: int = 200,
     carried: Sequence[str] = (),
     whole_characters: bool = False,
+    group: int = GROUP,
 ) -> DataFrame:
     """``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the remaining bytes) of every document.
 
     Each byte goes that lies in a string of ``length`` bytes which also starts anywhere else, in the same text or
     another, overlaps included. Null and empty texts stay empty. Ids must be distinct, unless whole rows are repeated. The columns named in
     ``carried`` come along in a struct of that name. With ``whole_characters``, a character goes as a whole if any of
-    its bytes does, so that ``kept`` is text again.
+    its bytes does, so that ``kept`` is text again. A task sorts at most ``group`` places of a hash together.
     """
     others = F.struct(*carried) if carried else F.lit(0)
     text = F.coalesce(F.col(text_col), F.lit(""))
     docs = docs.select(F.col(id_col).alias("id"), text.alias("text"), others.alias("carried"))
-    joined = docs.join(repeated_spans(docs.select("id", "text"), length).hint("merge"), "id", "left")
+    joined = docs.join(repeated_spans(docs.select("id", "text"), length, group).hint("merge"), "id", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
