@@ -175,7 +175,7 @@ def frequent_spans(contexts: DataFrame, length: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = 200, group: int = GROUP) -> DataFrame:
     """``id`` and ``spans`` (first byte, byte after the last; they may overlap) of what is repeated in ``docs``."""
     owned = map_texts(docs, "id", "text", "owned array<struct<key:bigint,start:int,places:int,times:int>>", _owned(length))
-    owned = owned.select("id", F.inline("owned"))
+    owned = saved(owned, "owned-places").select("id", F.inline("owned"))
     shared = saved(owned.groupBy("key").agg(F.sum("times").alias("n")).where("n > 1"), "shared-hashes")
     places = owned.join(shared, "key").groupBy("id").agg(F.collect_list(F.struct("key", "n", "start", "places")).alias("owned"))
     places = saved(places, "shared-places")
