@@ -150,24 +150,35 @@ def _owned(length: int) -> Callable[[list[str]], list[pa.Array]]:
 
 
 def _digest(data: Column) -> Column:
-    return F.unhex(F.sha2(data, 256))
+    return F.substring(F.unhex(F.sha2(data, 256)), 1, 16)
 
 
 def frequent_spans(contexts: DataFrame, length: int) -> DataFrame:
     """``id``, ``first`` and ``last`` of what is repeated in ``contexts`` (``id``, ``start``, ``context``).
 
-    All places of a string must be there. The work grows with the number of contexts, not of their pairs. The places of
-    one context lie so close together that their strings cover a single span.
+    All places of a string must be there. The work grows with the number of contexts, not of their pairs: equal ones are
+    counted together, then the strings in what is left, and only strings that stand alone go back to their context. The
+    places of a context lie so close together that their strings cover a single span.
     """
     contexts = saved(contexts.withColumn("whole", _digest(F.col("context"))), "frequent-places")
-    kinds = saved(contexts.groupBy("whole").agg(F.count("*").alias("copies"), F.first("context").alias("context")), "frequent-contexts")
-    at = F.explode(F.sequence(F.lit(0), F.length("context") - length))
-    strings = kinds.select("whole", "copies", "context", at.alias("at"))
-    strings = strings.select("whole", "copies", "at", _digest(F.substring("context", F.col("at") + 1, F.lit(length))).alias("string"))
-    repeated = strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
-    parts = strings.where("copies = 1").join(repeated.hint("merge"), "string").groupBy("whole").agg(F.min("at").alias("low"), F.max("at").alias("high"))
-    copied = kinds.where("copies > 1").select("whole", F.lit(0).alias("low"), (F.length("context") - length).alias("high"))
-    return contexts.select("id", "start", "whole").join(parts.union(copied).hint("merge"), "whole").select(
+    kinds = contexts.groupBy("whole").agg(F.count("*").alias("copies"), F.first("context").alias("context"))
+    places = (F.length("context") - length + 1).alias("places")
+    kinds = saved(kinds.select(F.monotonically_increasing_id().alias("number"), "*", places), "frequent-contexts")
+    each = kinds.select("number", "copies", "context", F.explode(F.sequence(F.lit(0), F.col("places") - 1)).alias("at"))
+    strings = each.select(
+        _digest(F.substring("context", F.col("at") + 1, F.lit(length))).alias("string"),
+        "copies", (F.col("number") * length + F.col("at")).alias("place"),
+    )
+    alone = strings.groupBy("string").agg(F.sum("copies").alias("n"), F.min("place").alias("place")).where("n = 1")
+    alone = alone.groupBy(F.expr(f"place div {length}").alias("number")).agg(
+        F.collect_list((F.col("place") % length).cast("int")).alias("alone")
+    )
+    every = F.sequence(F.lit(0), F.col("places") - 1)
+    shared = F.array_except(every, F.coalesce("alone", F.array().cast("array<int>")))
+    parts = kinds.select("number", "whole", "places").join(alone, "number", "left").select(
+        "whole", F.array_min(shared).alias("low"), F.array_max(shared).alias("high")
+    )
+    return contexts.select("id", "start", "whole").join(parts.where("low is not null").hint("merge"), "whole").select(
         "id", (F.col("start") + F.col("low")).alias("first"), (F.col("start") + F.col("high") + length).alias("last")
     )
 
