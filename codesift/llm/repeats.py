@@ -6,8 +6,8 @@ belong to the same hash, and hashes that occur once need no further look. For ea
 of its places are brought together and their suffixes sorted. To compare two suffixes, a binary search over
 prefix hashes finds how far they agree. Neighbours that agree far enough are compared byte by byte.
 
-A hash with more places than a task should sort, as of a notice on millions of pages, is handled by Spark: equal
-surroundings are counted once, and only the strings in those that differ are then counted by their digests.
+A hash with very many places, as of a notice on millions of pages, is not sorted: Spark counts equal surroundings, and
+then the strings in these by their digests.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from codesift.llm.common import map_groups, map_texts, saved
+from codesift.llm.common import in_blocks, map_groups, map_texts, saved
 from codesift.llm.hashing import PrefixHashes
 
-GROUP = 16_384  # places of a hash that a task sorts together; those of more frequent ones are counted by digests
+GROUP = 16_384  # places of a hash that a task sorts together; more are cut into blocks, of which every two meet
+BLOCKS = 16  # with more blocks, copying each place's surroundings to all of them costs more than digests of its strings
 TEXT = 1 << 20  # bytes whose hashes are held at a time
 
 
@@ -183,7 +184,7 @@ def frequent_spans(contexts: DataFrame, length: int) -> DataFrame:
     )
 
 
-def repeated_spans(docs: DataFrame, length: int = 200, group: int = GROUP) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 200, group: int = GROUP, blocks: int = BLOCKS) -> DataFrame:
     """``id`` and ``spans`` (first byte, byte after the last; they may overlap) of what is repeated in ``docs``."""
     owned = map_texts(docs, "id", "text", "owned array<struct<key:bigint,start:int,places:int,times:int>>", _owned(length))
     owned = saved(owned, "owned-places").select("id", F.inline("owned"))
@@ -193,7 +194,9 @@ def repeated_spans(docs: DataFrame, length: int = 200, group: int = GROUP) -> Da
     texts = docs.select("id", F.encode("text", "UTF-8").alias("text")).join(places.hint("merge"), "id")
     context = F.substring(F.col("text"), F.col("start") + 1, F.col("places") + length - 1)
     contexts = texts.select("id", "text", F.inline("owned")).select("key", "n", "id", "start", context.alias("context"))
-    rare = contexts.where(F.col("n") <= group).select("key", "id", "start", "context")
+    frequent = F.col("n") > group * blocks
+    in_order = contexts.where(~frequent).withColumn("place", F.xxhash64("id", "start"))
+    in_order = in_blocks(in_order, "key", F.ceil(F.col("n") / group), "place").select("key", "id", "start", "context")
 
     def spans(rows: pa.RecordBatch, cuts: np.ndarray) -> pa.RecordBatch:
         number = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
@@ -208,9 +211,9 @@ def repeated_spans(docs: DataFrame, length: int = 200, group: int = GROUP) -> Da
         return pa.RecordBatch.from_arrays([ids, pa.array(first, pa.int32()), pa.array(last, pa.int32())], names=["id", "first", "last"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    found = map_groups(rare, f"id {kind}, first int, last int", spans)
-    if not shared.where(F.col("n") > group).isEmpty():
-        found = found.union(frequent_spans(contexts.where(F.col("n") > group).select("id", "start", "context"), length))
+    found = map_groups(in_order, f"id {kind}, first int, last int", spans)
+    if not shared.where(frequent).isEmpty():
+        found = found.union(frequent_spans(contexts.where(frequent).select("id", "start", "context"), length))
     return saved(found.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "repeated-spans")
 
 
@@ -222,18 +225,20 @@ def remove_repeats(
     carried: Sequence[str] = (),
     whole_characters: bool = False,
     group: int = GROUP,
+    blocks: int = BLOCKS,
 ) -> DataFrame:
     """``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the remaining bytes) of every document.
 
     Each byte goes that lies in a string of ``length`` bytes which also starts anywhere else, in the same text or
     another, overlaps included. Null and empty texts stay empty. Ids must be distinct, unless whole rows are repeated. The columns named in
     ``carried`` come along in a struct of that name. With ``whole_characters``, a character goes as a whole if any of
-    its bytes does, so that ``kept`` is text again. A task sorts at most ``group`` places of a hash together.
+    its bytes does, so that ``kept`` is text again. A task sorts about ``group`` places of a
+    hash at a time; those in more than ``blocks`` such groups are counted instead.
     """
     others = F.struct(*carried) if carried else F.lit(0)
     text = F.coalesce(F.col(text_col), F.lit(""))
     docs = docs.select(F.col(id_col).alias("id"), text.alias("text"), others.alias("carried"))
-    joined = docs.join(repeated_spans(docs.select("id", "text"), length, group).hint("merge"), "id", "left")
+    joined = docs.join(repeated_spans(docs.select("id", "text"), length, group, blocks).hint("merge"), "id", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

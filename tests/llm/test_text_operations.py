@@ -58,13 +58,13 @@ def test_components_of_a_long_path(spark):
     assert found == {**dict.fromkeys(range(41), 0), 90: 90, 100: 90}
 
 
-@pytest.mark.parametrize("group", [16_384, 3, 0])
-def test_repeats_match_brute_force(spark, group):
+@pytest.mark.parametrize(("group", "blocks"), [(16_384, 16), (3, 16), (3, 1), (1, 0)])
+def test_repeats_match_brute_force(spark, group, blocks):
     shared = prose(3, 30)
     texts = [prose(4, 50) + shared + "é", shared + prose(5, 30), "ab" * 130, "x" * 199, "y" * 201, None, "", prose(6, 90), prose(6, 90), "é" * 150]
     texts += [prose(30 + i, 9) + shared[5:90] + prose(40 + i, 9) for i in range(6)]  # a passage in different surroundings
     length = 60
-    found = {row.doc_id: row for row in remove_repeats(documents(spark, list(enumerate(texts))), length=length, group=group).collect()}
+    found = {row.doc_id: row for row in remove_repeats(documents(spark, list(enumerate(texts))), length=length, group=group, blocks=blocks).collect()}
     raw = [(text or "").encode() for text in texts]
     starts = [data[i : i + length] for data in raw for i in range(len(data) - length + 1)]
     for i, data in enumerate(raw):
