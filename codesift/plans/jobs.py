@@ -276,11 +276,14 @@ def refresh_labeled_dataset(spark: SparkSession, root: str, cutoff: str | None =
 
 
 def approx_distinct_code_per_repo(spark: SparkSession, root: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct eligible contents per repository (about 1% relative error)."""
-    current = TR.current_tree(read_table(spark, root, "tree_entries"))
+    """HyperLogLog++ estimate of distinct eligible contents per repository (about 1% relative error).
+
+    Contents are hashed where they are read, so only their digests are shuffled.
+    """
+    current = TR.current_tree(read_table(spark, root, "tree_entries").withColumn("content", F.md5("content")))
     eligible = current.where(TR.is_eligible_file() & F.col("content").isNotNull())
     return eligible.groupBy("repo_id").agg(
-        F.approx_count_distinct(F.md5("content"), rsd=0.01).cast("bigint").alias("distinct_contents")
+        F.approx_count_distinct("content", rsd=0.01).cast("bigint").alias("distinct_contents")
     )
 
 
