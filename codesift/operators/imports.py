@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codesift.functions.outline import IMPORTS, imports, with_outline
+from codesift.sources.tables import saved
 
 
 def _absolute(level: Column, written: Column) -> Column:
@@ -44,7 +45,8 @@ def _reach(links: DataFrame, turn: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(turn), name).alias("order"), F.col(name).alias("module"))
 
     ends = links.select(F.explode(F.array("importer", "imported")).alias("module")).distinct()
-    labels = ends.select("module", label("module").alias("source"), label("module").alias("sink")).checkpoint(eager=True)
+    labels = ends.select("module", label("module").alias("source"), label("module").alias("sink"))
+    labels = saved(labels, "import-labels")
     while True:
         none = F.lit(None).cast(labels.schema["sink"].dataType)
         onward = links.join(labels, links.importer == labels.module).select(F.col("imported").alias("module"), "source", none.alias("sink"))
@@ -52,7 +54,7 @@ def _reach(links: DataFrame, turn: int) -> DataFrame:
         own = labels.select("module", "source", "sink", F.struct("source", "sink").alias("old"))
         moved = own.unionByName(onward, allowMissingColumns=True).unionByName(back, allowMissingColumns=True)
         moved = moved.groupBy("module").agg(F.min("source").alias("source"), F.min("sink").alias("sink"), F.max("old").alias("old"))
-        moved = moved.withColumn("changed", F.struct("source", "sink") != F.col("old")).drop("old").checkpoint(eager=True)
+        moved = saved(moved.withColumn("changed", F.struct("source", "sink") != F.col("old")).drop("old"), "import-labels")
         labels = moved.drop("changed")
         if moved.where("changed").isEmpty():
             return labels
@@ -67,18 +69,20 @@ def import_cycles(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     members = spark.createDataFrame([], "module string, root string")
-    links = rest = links.checkpoint(eager=True)
+    # Tables are saved, not checkpointed: a checkpoint hands on all that the planner concluded before, which grows with each turn.
+    links = rest = saved(links, "imports")
     turn = 0
     while not rest.isEmpty():
         labels = _reach(rest, turn).withColumn("done", F.expr("source.module = sink.module"))
-        members = members.union(labels.where("done").select("module", "source.module")).checkpoint(eager=True)
+        members = saved(members.union(labels.where("done").select("module", "source.module")), "cycle-members")
         for end in ("importer", "imported"):
             side = labels.where("not done").select(F.col("module").alias(end), F.struct("source", "sink").alias(f"of_{end}"))
             rest = rest.join(side, end)
-        rest = rest.where("of_importer = of_imported").select("importer", "imported").checkpoint(eager=True)
+        rest = saved(rest.where("of_importer = of_imported").select("importer", "imported"), "imports")
         turn += 1
     cycles = members.groupBy("root").agg(F.min("module").alias("cycle"), F.count("*").alias("cycle_size")).where("cycle_size > 1")
-    members = members.join(cycles, "root").select("module", "cycle", "cycle_size").checkpoint(eager=True)
+    members = members.join(cycles, "root").select("module", "cycle", "cycle_size")
+    members = saved(members, "cycle-members")
     within = links.join(members.select(F.col("module").alias("importer"), F.col("cycle").alias("of_importer")), "importer").join(
         members.select(F.col("module").alias("imported"), F.col("cycle").alias("of_imported")), "imported"
     ).where("of_importer = of_imported")

@@ -135,3 +135,11 @@ def test_drift_equals_brute_force(spark):
     assert found[may, "a"].distance == found[may, "b"].distance == 1
     none = spark.createDataFrame([], "a double, b double")
     assert {(r.corpus_mean, r.distance) for r in upkeep.feature_drift(none, sent_rows, ["a", "b"]).collect()} == {(None, None)}
+
+
+def test_turns_of_cycles_start_from_saved_tables(spark):
+    """Conclusions of the planner about one turn must not be handed on to the next, where they would pile up."""
+    links = [("a", "b"), ("b", "a"), ("b", "c"), ("c", "d"), ("d", "c")]
+    found = import_cycles(spark.createDataFrame(links, "importer string, imported string"))
+    assert {row.module: row.cycle for row in found.collect()} == {"a": "a", "b": "a", "c": "c", "d": "c"}
+    assert "ExistingRDD" not in found._jdf.queryExecution().executedPlan().toString()
