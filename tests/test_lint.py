@@ -157,3 +157,10 @@ def test_name_facts_are_shuffled_once(spark):
     facts = with_facts(make_files(spark, {1: "import os\n"})).checkpoint()
     plan = L.lint_findings(facts)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_names_of_a_file_do_not_carry_all_its_bindings(spark):
+    files = spark.createDataFrame([(1, "from os import *\nimport re\nprint(path)\n")], "file_id long, code string")
+    plan = L.lint_findings(with_facts(files))._jdf.queryExecution().executedPlan().toString()
+    carried = [line.split(", [")[1] for line in plan.splitlines() if "Generate inline(" in line]
+    assert carried and not any("bindings" in columns or "uses" in columns for columns in carried)
