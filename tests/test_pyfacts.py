@@ -139,3 +139,9 @@ def test_only_the_nesting_limit_counts_as_a_bad_file(monkeypatch):
     monkeypatch.setattr(pyfacts.ast, "parse", no_memory)
     with pytest.raises(MemoryError):
         pyfacts.extract("x = 1")
+
+
+def test_uses_name_only_scopes_that_can_resolve_them():
+    facts = pyfacts.extract("import os\ndef outer():\n    def inner():\n        return os\n    return inner\n")
+    seen = {use["name"]: [scope["kind"] for scope in use["chain"]] for use in facts["uses"]}
+    assert seen == {"os": ["function", "module"], "inner": ["function"]}
