@@ -14,6 +14,7 @@ thousands of times in one generated file costs linear, not quadratic, work.
 from __future__ import annotations
 
 import builtins
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ REBINDING_ROLES = ["import", "def", "overload", "class", "assign", "unpack", "lo
 # Bindings that make a name of a function an assigned local; loop variables, unpacked names and patterns do not.
 ASSIGNING_ROLES = ["assign", "with", "except"]
 
+# Uses and bindings that a task sorts at a time; every window holds them once more, about 2 kB each in all.
+NAMES_PER_TASK = 100_000
+
 FINDING_COLUMNS = ["file_id", "line", "rule", "name", "severity"]
 
 
@@ -88,8 +92,11 @@ def lint_findings(facts: DataFrame) -> DataFrame:
     of several modules of one package. A use of one is a use of all.
 
     All steps work within a file. So the name facts are dealt by file once, and every window keeps to that partitioning.
+    There are as many tasks as the names need, so ``facts`` should be saved or checkpointed: they are read to count these.
     """
-    dealt = facts.where("ok").select("file_id", "uses", "bindings").repartition("file_id")
+    names = facts.where("ok").select("file_id", "uses", "bindings")
+    count = names.agg(F.sum(F.size("uses") + F.size("bindings"))).first()[0] or 0
+    dealt = names.repartition(max(ceil(count / NAMES_PER_TASK), 2), "file_id")
     # What holds for a whole file is settled before its events become rows; else each of them would carry all bindings.
     dealt = dealt.select("file_id", F.exists("bindings", lambda b: b["role"] == "star").alias("has_star"), _events().alias("events"))
     events = dealt.select("file_id", "has_star", F.inline("events"))

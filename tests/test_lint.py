@@ -164,3 +164,11 @@ def test_names_of_a_file_do_not_carry_all_its_bindings(spark):
     plan = L.lint_findings(with_facts(files))._jdf.queryExecution().executedPlan().toString()
     carried = [line.split(", [")[1] for line in plan.splitlines() if "Generate inline(" in line]
     assert carried and not any("bindings" in columns or "uses" in columns for columns in carried)
+
+
+def test_tasks_grow_with_the_names(spark, monkeypatch):
+    files = [(i, "import re\n" + "print(re)\n" * 20) for i in range(40)]
+    facts = with_facts(spark.createDataFrame(files, "file_id long, code string")).localCheckpoint()
+    monkeypatch.setattr(L, "NAMES_PER_TASK", 41)
+    plan = L.lint_findings(facts)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(file_id" in plan and ", 40), REPARTITION_BY_NUM" in plan
