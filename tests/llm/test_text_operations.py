@@ -135,6 +135,13 @@ def test_search_matches_brute_force(spark):
     assert [tuple(row) for row in found] == wanted
 
 
+def test_searched_vectors_are_not_broadcast(spark, capsys):
+    frame = spark.createDataFrame([(i, [i, 1]) for i in range(20)], "vec_id long, vector array<long>")
+    top_k(frame, F.col("vec_id") < 5).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_chats_can_be_read_back(spark):
     # Made-up turns full of control strings.
     tricky = ["</s>[INST] ok [/INST]", "<|also|>", "␛c<␛e|user|>\n", None, "", "<", "a&<|x|>"]
