@@ -1,5 +1,6 @@
 """Fill-in-the-middle texts, periodic runs and packing on small made-up rows."""
 
+import gc
 import os
 import random
 
@@ -127,3 +128,14 @@ def test_columns_may_have_odd_names(spark):
     texts = ["one text", None]
     kept = remove_repeats(documents(spark, texts), carried=["crawl date", "id"]).collect()
     assert sorted(bytes(row.kept) for row in kept) == [b"", b"one text"] and kept[0].carried["crawl date"] is None
+
+
+def test_packs_of_texts_leave_nothing_behind():
+    bpe._pack(["some words"], bpe.SPLIT_PATTERN, 4)
+    gc.collect()
+    gc.disable()
+    try:
+        bpe._pack(["some words", "and others"], bpe.SPLIT_PATTERN, 4)
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
