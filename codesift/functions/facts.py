@@ -98,23 +98,31 @@ def _facts_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema, keep: l
         yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def dealt(files: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """``files`` dealt by a hash of ``key`` to ``partitions`` tasks, by default the session's shuffle partitions.
+
+    Parsing takes long for the bytes it reads, so tasks must not be merged by their size, as adaptive execution does.
+    It leaves a given number of tasks alone. Were ``key`` itself dealt by, Spark would drop this step for files that were
+    grouped by ``key`` before, and then merge the tasks of that grouping.
+    """
+    n = partitions or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(n, F.xxhash64(key))
+
+
 def with_facts(files: DataFrame, keep: list[str] | None = None, partitions: int | None = None) -> DataFrame:
     """Parse ``files.code`` once per row and return ``keep`` columns plus the fact columns.
 
     ``keep`` defaults to ``file_id``; ``loc_text`` and ``blank_text`` (physical and blank line counts of the
     text, computed on the JVM) are always added, so that unparseable files still have a line count.
 
-    The input is hash-partitioned on the first ``keep`` column into ``partitions`` tasks (the session's
-    shuffle partitions by default). An explicit count is not coalesced by adaptive execution, so the Python
-    work is spread over the cluster even when the input is small but expensive to parse.
+    The input is dealt to ``partitions`` tasks (the session's shuffle partitions by default), however few bytes it has.
     """
     from codesift.session import ship_package
 
     spark = files.sparkSession
     ship_package(spark)
     keep = list(keep or ["file_id"])
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    prepared = files.repartition(n, keep[0]).select(
+    prepared = dealt(files, keep[0], partitions).select(
         *keep,
         C.line_count(F.col("code")).alias("loc_text"),
         C.blank_line_count(F.col("code")).alias("blank_text"),

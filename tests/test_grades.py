@@ -3,7 +3,9 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from codesift.functions.facts import with_facts
 from codesift.plans import grades
 from codesift.sources import versioned
 from codesift.sources.tables import REPO_SNAPSHOTS, TREE_ENTRIES
@@ -78,3 +80,9 @@ def test_suggestions(spark, root):
     assert (found["outer"].lineno, found["outer"].lint_errors, found["outer"].lint_warnings) == (6, 1, 1)
     assert found["outer"].suggestions == ["fix_errors", "clean_warnings", "add_docstring"]
     assert (found["Box.get"].lineno, found["Box.get"].suggestions) == (14, ["fix_errors"])
+
+
+def test_grouped_files_are_dealt_anew_for_parsing(spark, capsys):
+    files = spark.createDataFrame([(1, "a = 1"), (2, "b = 2")], "file_id long, code string").groupBy("file_id").agg(F.first("code").alias("code"))
+    with_facts(files).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
