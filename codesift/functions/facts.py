@@ -64,6 +64,7 @@ FACT_FIELDS = [
         T.StructField("comment", T.BooleanType()),
         T.StructField("multi", T.BooleanType()),
     ]))),
+    T.StructField("names", T.LongType()),
     T.StructField("bindings", T.ArrayType(T.StructType([
         T.StructField("scope", T.IntegerType()),
         T.StructField("kind", T.StringType()),
@@ -90,11 +91,12 @@ FILES_PER_BATCH = 32
 def _facts_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema, keep: list[str]) -> Iterator[pa.RecordBatch]:
     parts = (batch.slice(at, FILES_PER_BATCH) for batch in batches for at in range(0, batch.num_rows, FILES_PER_BATCH))
     for batch in parts:
-        codes = batch.column("code").to_pylist()
-        rows = [pyfacts.extract(code) for code in codes]
         arrays = [batch.column(name) for name in keep]
-        for name in FACT_NAMES:
-            arrays.append(pa.array([r[name] for r in rows], type=schema.field(name).type))
+        with pyfacts.many_objects():
+            rows = [pyfacts.extract(code) for code in batch.column("code").to_pylist()]
+            for name in FACT_NAMES:
+                arrays.append(pa.array([r[name] for r in rows], type=schema.field(name).type))
+            del rows
         yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 

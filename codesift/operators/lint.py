@@ -13,7 +13,6 @@ thousands of times in one generated file costs linear, not quadratic, work.
 
 from __future__ import annotations
 
-import builtins
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -21,13 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from codesift.functions.columns import round_half_even
-
-# Names defined without a binding: the interpreter's builtins plus module, class and method dunders.
-IMPLICIT_NAMES = sorted(
-    set(dir(builtins))
-    | {"__file__", "__builtins__", "__annotations__", "__path__", "__cached__", "__module__", "__qualname__",
-       "__class__", "__dict__", "WindowsError"}
-)
+from codesift.functions.pyfacts import ASSIGNING_ROLES, IMPLICIT_NAMES
 
 ERROR_RULES = ["syntax_error", "undefined_name", "star_import", "maybe_from_star"]
 WARNING_RULES = ["unused_import", "unused_local", "redefined_unused"]
@@ -35,10 +28,8 @@ WARNING_RULES = ["unused_import", "unused_local", "redefined_unused"]
 # Bindings that can redefine an unused import or definition.
 REBINDING_ROLES = ["import", "def", "overload", "class", "assign", "unpack", "loop", "with", "except", "pattern"]
 
-# Bindings that make a name of a function an assigned local; loop variables, unpacked names and patterns do not.
-ASSIGNING_ROLES = ["assign", "with", "except"]
-
-# Uses and bindings that a task sorts at a time; every window holds them once more, about 2 kB each in all.
+# Uses and bindings in the files of one task. Those that can matter are sorted; every window holds them once more, about
+# 2 kB each in all.
 NAMES_PER_TASK = 100_000
 
 FINDING_COLUMNS = ["file_id", "line", "rule", "name", "severity"]
@@ -95,7 +86,7 @@ def lint_findings(facts: DataFrame) -> DataFrame:
     There are as many tasks as the names need, so ``facts`` should be saved or checkpointed: they are read to count these.
     """
     names = facts.where("ok").select("file_id", "uses", "bindings")
-    count = names.agg(F.sum(F.size("uses") + F.size("bindings"))).first()[0] or 0
+    count = facts.where("ok").agg(F.sum("names")).first()[0] or 0
     dealt = names.repartition(max(ceil(count / NAMES_PER_TASK), 2), "file_id")
     # What holds for a whole file is settled before its events become rows; else each of them would carry all bindings.
     dealt = dealt.select("file_id", F.exists("bindings", lambda b: b["role"] == "star").alias("has_star"), _events().alias("events"))
@@ -128,16 +119,16 @@ def lint_findings(facts: DataFrame) -> DataFrame:
     events = events.withColumn("set_used", F.max("used").over(Window.partitionBy(*key, is_use, "set"))) \
         .withColumn("next", F.min(F.struct("seq", "role", "branch", "module")).over(kinds.orderBy("set").rangeBetween(1, 1))) \
         .withColumn("last_line", F.max_by("line", "seq").over(kinds)) \
-        .withColumn("last_assigned", F.max(F.when(F.col("role").isin(ASSIGNING_ROLES), F.col("seq"))).over(kinds))
+        .withColumn("last_assigned", F.max(F.when(F.col("role").isin(sorted(ASSIGNING_ROLES)), F.col("seq"))).over(kinds))
 
     rebound = F.coalesce(F.col("next.role").isin(REBINDING_ROLES) & ~_coexist(this, F.col("next")), F.lit(False))
     unread = (F.col("kind") == "function") & (F.col("seq") == F.col("last_assigned")) & ~F.col("name_used") & ~F.col("reads_locals")
     rule = (
-        F.when(is_use & ~F.col("name").isin(IMPLICIT_NAMES), F.when(F.col("has_star"), "maybe_from_star").otherwise("undefined_name"))
+        F.when(is_use & ~F.col("name").isin(sorted(IMPLICIT_NAMES)), F.when(F.col("has_star"), "maybe_from_star").otherwise("undefined_name"))
         .when(F.col("role") == "star", "star_import")
         .when(F.col("role").isin("import", "def", "class", "overload") & rebound & ~F.col("set_used"), "redefined_unused")
         .when((F.col("role") == "import") & ~rebound & ~F.col("name_used"), "unused_import")
-        .when(F.col("role").isin(ASSIGNING_ROLES) & unread, "unused_local")
+        .when(F.col("role").isin(sorted(ASSIGNING_ROLES)) & unread, "unused_local")
     )
     named = events.withColumn("rule", rule).where(F.col("rule").isNotNull()).select(
         "file_id", F.when(F.col("rule") == "unused_local", F.col("last_line")).otherwise(F.col("line")).alias("line"), "rule", "name"

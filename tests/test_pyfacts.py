@@ -145,3 +145,13 @@ def test_uses_name_only_scopes_that_can_resolve_them():
     facts = pyfacts.extract("import os\ndef outer():\n    def inner():\n        return os\n    return inner\n")
     seen = {use["name"]: [scope["kind"] for scope in use["chain"]] for use in facts["uses"]}
     assert seen == {"os": ["function", "module"], "inner": ["function"]}
+
+
+def test_names_that_cannot_lead_to_a_finding_are_left_out():
+    settled = "import os\ndef f(a, b):\n    total = 0\n    for x in range(len(a)):\n        total += x\n    return total\nprint(f(os, os), os.sep)\n"
+    facts = extract(settled)
+    assert sorted(use["name"] for use in facts["uses"]) == ["f", "os"]
+    assert sorted(binding["name"] for binding in facts["bindings"]) == ["f", "os"]
+    open_names = extract("print(late)\nlate = 1\ndef g():\n    unread = 2\n    return missing\n")
+    assert sorted(use["name"] for use in open_names["uses"]) == ["late", "missing"]
+    assert sorted(binding["name"] for binding in open_names["bindings"]) == ["g", "late", "unread"]
