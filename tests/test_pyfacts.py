@@ -107,6 +107,24 @@ def test_only_docstrings_are_left_out_of_the_source_lines():
     assert _source_lines("x = 1 + \\\n  \\\n  2  # sum\n# alone\ns = '''\n# text\n'''\n") == [1, 2, 3, 5, 6, 7]
 
 
+def _comment_lines(code):
+    return [ln["line"] for ln in extract(code)["lines"] if ln["comment"]]
+
+
+def test_comments_are_told_from_strings():
+    assert _comment_lines("a = 'é#' # one\nb = f'{a}#'\n# two\nc = '#' '#'\n") == [1, 3]
+    assert _comment_lines("a = ('x'  # one\n     'y#')\nb = '''\n# text\n'''  # two\n") == [1, 5]
+    assert _comment_lines("a = f'''{\n1  # one\n}\n# text\n'''\n") == [2]
+
+
+def test_comments_are_found_without_splitting_plain_text_into_tokens(monkeypatch):
+    def refuse(readline):
+        raise AssertionError("not needed")
+
+    monkeypatch.setattr(pyfacts.tokenize, "generate_tokens", refuse)
+    assert _comment_lines("'''What it does\n# text\n'''\nx = '#'  # one\n") == [4]
+
+
 def _distinct_operands(code):
     return len({(x["ctx"], x["key"]) for x in extract(code)["lexemes"] if not x["operator"]})
 
